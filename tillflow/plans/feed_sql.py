@@ -31,14 +31,24 @@ def _ts(t: str) -> str:
     )
 
 
-_FILE_DATE = (
-    "CASE WHEN regexp_full_match(file_name, '^sales_day_([0-9]+)\\.csv$') THEN "
-    "CAST(DATE '2026-01-01' + TRY_CAST(regexp_extract(file_name, '^sales_day_([0-9]+)\\.csv$', 1) "
-    "AS INTEGER) - 1 AS DATE) END"
-)
+def file_date_sql(base_date: str = "2026-01-01") -> str:
+    """The date a sales file's name stands for: day N is base_date plus N-1 days."""
+    return (
+        "CASE WHEN regexp_full_match(file_name, '^sales_day_([0-9]+)\\.csv$') THEN "
+        f"CAST(DATE '{base_date}' + TRY_CAST(regexp_extract(file_name, '^sales_day_([0-9]+)\\.csv$', 1) "
+        "AS INTEGER) - 1 AS DATE) END"
+    )
+
+
+_FILE_DATE = file_date_sql()
 
-# Stages of one batch from empty, as common table expressions.
-FEED_STAGES = f"""
+
+def feed_stages(base_date: str = "2026-01-01") -> str:
+    """Stages of one batch from empty, as common table expressions."""
+    return _FEED_STAGES.replace("{file_date}", file_date_sql(base_date))
+
+
+_FEED_STAGES = f"""
 listed AS (
   SELECT file_path, file_name, file_size FROM feed_files
   WHERE suffix(file_name, '.csv') AND file_size > 0
@@ -73,7 +83,7 @@ checked_files AS (
   SELECT *, coalesce(got = expected_columns, false) AS header_ok FROM headers
 ),
 accepted AS (
-  SELECT file_path, file_name, file_size, pattern, width AS width_expected, {_FILE_DATE} AS file_date
+  SELECT file_path, file_name, file_size, pattern, width AS width_expected, {{file_date}} AS file_date
   FROM checked_files WHERE header_ok
 ),
 stripped AS (
@@ -161,6 +171,9 @@ counts AS (
 """
 
 
+FEED_STAGES = feed_stages()
+
+
 def _with(select: str) -> str:
     return "WITH " + FEED_STAGES + select
 
