@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # Characters a line strip removes at both ends: the Unicode White_Space set
 # plus the four ASCII separators U+001C..U+001F.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_RE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 BOM = "\ufeff"
 
@@ -18,7 +19,7 @@ BOM = "\ufeff"
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind (spaces, tabs, CR, LF, Unicode)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _STRIP_RE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def trim_spaces(col: Column | str) -> Column:

@@ -179,3 +179,22 @@ def accepted_files(
         checked.select("file_path", "file_name", "file_size", "pattern", "width"),
         base_date=base_date,
     )
+
+
+def register_feeds(registry: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The registry after adding new feeds; an existing pattern changes nothing.
+
+    ``registrations`` holds ``pattern, expected_cols, description`` and an
+    optional ``seq`` giving their order: a pattern registered twice in one
+    call keeps its first registration. Patterns compare as exact text.
+    """
+    cols = ["pattern", "expected_cols", "description"]
+    seq = F.col("seq") if "seq" in registrations.columns else F.lit(0)
+    first = (
+        registrations.select(*cols, seq.cast("long").alias("seq"))
+        .groupBy("pattern")
+        .agg(F.min_by(F.struct("expected_cols", "description"), "seq").alias("r"))
+        .select("pattern", "r.expected_cols", "r.description")
+    )
+    new = first.join(registry.select("pattern"), "pattern", "left_anti")
+    return registry.select(*cols).unionByName(new)

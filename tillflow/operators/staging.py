@@ -45,7 +45,12 @@ def number_in_blocks(
     )
     in_block = Window.partitionBy(group_col, "_block").orderBy(order_col)
     ranked = deduped.withColumn("_rank", F.row_number().over(in_block))
-    sizes = ranked.groupBy(group_col, "_block").agg(F.max("_rank").alias("_n"))
+    # Block sizes come from the same deduplicated rows. Counting a struct of
+    # every column keeps this branch's shuffle input identical to the main
+    # branch's, so Spark reuses one shuffle instead of scanning twice.
+    sizes = deduped.groupBy(group_col, "_block").agg(
+        F.count(F.struct(order_col, *other)).alias("_n")
+    )
     before = (
         Window.partitionBy(group_col)
         .orderBy("_block")

@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.text import trim_spaces
 from tillflow.operators import audit, counts, dedup, files, quality, reports, staging
 from tillflow.schemas import (
     BASE_DATE,
@@ -100,26 +101,26 @@ class FeedBatch:
         return counts.file_counts(self.checked, self.accepted)
 
     def reconciliation(self) -> DataFrame:
-        """Totals of loading this batch into an empty warehouse."""
-        zero = F.lit(0).cast("long")
-        per_file = self.counts.select(
-            "raw_count", "error_count", "valid_count", "late_record_count",
-            zero.alias("facts"),
-        )
-        facts = self.latest.select(
-            zero.alias("raw_count"), zero.alias("error_count"), zero.alias("valid_count"),
-            zero.alias("late_record_count"), F.lit(1).cast("long").alias("facts"),
-        )
-        t = per_file.unionByName(facts).agg(
-            *[F.coalesce(F.sum(c), zero).alias(c) for c in
-              ("raw_count", "error_count", "valid_count", "late_record_count", "facts")]
+        """Totals of loading this batch into an empty warehouse.
+
+        One aggregate over the checked lines: the clean rows of a load from
+        empty are exactly its distinct valid ids (one latest row each).
+        """
+        c = self.checked
+        valid = F.col("error_reason").isNull()
+        t = c.agg(
+            F.count(F.lit(1)).alias("raw_total"),
+            F.count_distinct(F.when(valid, trim_spaces("transaction_id"))).alias("clean_loaded"),
+            F.count("error_reason").alias("error_total"),
+            F.count_if(valid).alias("valid_total"),
+            F.count_if(valid & F.col("is_late")).alias("late_total"),
         )
         return t.select(
-            F.col("raw_count").alias("raw_total"),
-            F.col("facts").alias("clean_loaded"),
-            F.col("error_count").alias("error_total"),
-            (F.col("valid_count") - F.col("facts")).alias("duplicates_removed"),
-            F.col("late_record_count").alias("late_total"),
+            "raw_total",
+            "clean_loaded",
+            "error_total",
+            (F.col("valid_total") - F.col("clean_loaded")).alias("duplicates_removed"),
+            "late_total",
         )
 
 

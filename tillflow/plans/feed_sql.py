@@ -384,3 +384,142 @@ SELECT transaction_id, violation FROM (
   FROM sales_fact)
 WHERE violation IS NOT NULL
 """
+
+# ---- loads against stored state ------------------------------------------
+
+_PENDING = """
+, pending AS (
+  SELECT a.* FROM accepted a LEFT JOIN file_ledger g USING (file_path)
+  WHERE NOT coalesce(g.status = 'SUCCESS' AND g.file_size = a.file_size, false)
+)"""
+
+
+def _merged_fact(arrival: str, stored: bool = True) -> str:
+    """Stored rows merged with the valid rows of ``pending`` files, newer wins.
+
+    Ties on time keep the stored row, then follow ``arrival`` (an expression
+    over the pending file ``p``), then the file name and line number.
+    """
+    stored_rows = """
+    SELECT transaction_id, timestamp, business_date, store_id, sku, sku_name, quantity, price,
+           source_file, 0 AS origin, CAST(0 AS BIGINT) AS arrival, CAST(NULL AS INTEGER) AS line_no
+    FROM sales_fact
+    UNION ALL""" if stored else ""
+    return f"""
+, merged_rows AS ({stored_rows}
+    SELECT v.transaction_id, v.timestamp, v.business_date, v.store_id, v.sku, v.sku_name,
+           v.quantity, v.price, v.source_file, 1 AS origin, CAST({arrival} AS BIGINT) AS arrival,
+           v.line_no
+    FROM valid v JOIN pending p ON p.file_path = v.source_file
+)
+, merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+             ORDER BY timestamp DESC, origin, arrival, source_file, line_no) AS rn
+    FROM merged_rows) WHERE rn = 1
+)"""
+
+
+_FACT_DATA = """
+SELECT transaction_id, timestamp, business_date, store_id, sku, sku_name, quantity, price,
+       source_file FROM merged
+"""
+
+_SUMMARY_OF_MERGED = """
+SELECT store_id, business_date,
+       CAST(sum(price * quantity) AS DECIMAL(31,2)) AS total_revenue,
+       CAST(count(DISTINCT transaction_id) AS BIGINT) AS total_transactions,
+       CAST(sum(quantity) AS BIGINT) AS total_units
+FROM merged GROUP BY store_id, business_date
+"""
+
+# The fact table after one load (clock column left out); also what a load
+# stopped part way and run again must leave.
+LOAD_SALES_FOLDER_DATA_SQL = _with(_PENDING + _merged_fact("0") + _FACT_DATA)
+
+# The fact table after a file stream: ties follow delivery time.
+_STREAM_ARRIVAL = "epoch_us(p.modified_at)"
+_STREAM_STAGES = _PENDING.replace(
+    "SELECT a.* FROM accepted a", "SELECT a.*, f.modified_at FROM accepted a JOIN feed_files f USING (file_path)"
+)
+STREAM_SALES_FOLDER_SQL = _with(_STREAM_STAGES + _merged_fact(_STREAM_ARRIVAL) + _FACT_DATA)
+STREAM_STORE_DAILY_SUMMARY_SQL = _with(
+    _STREAM_STAGES + _merged_fact(_STREAM_ARRIVAL) + _SUMMARY_OF_MERGED
+)
+
+# Backfill from empty, one file date at a time (undated files last).
+DAY_BY_DAY_BACKFILL_SQL = _with(
+    "\n, pending AS (SELECT * FROM accepted)"
+    + _merged_fact("coalesce(p.file_date - DATE '2026-01-01', 4611686018427387904)", stored=False)
+    + _FACT_DATA
+)
+
+# Rejected lines per reason when every accepted file is loaded once.
+STREAM_ERRORS_BY_REASON_SQL = _with("""
+SELECT error_reason, CAST(count(*) AS BIGINT) AS error_count
+FROM checked WHERE error_reason IS NOT NULL GROUP BY error_reason
+""")
+
+PROCESS_STAGED_LINES_SQL = _with("""
+SELECT source_file, raw_count, valid_count, error_count, duplicate_count, late_record_count
+FROM counts
+""")
+
+RESTATED_STORE_DAYS_SQL = _with(
+    "\n, pending AS (SELECT * FROM accepted)" + _merged_fact("0") + """
+, before AS (
+  SELECT store_id, business_date, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS revenue,
+         CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions,
+         CAST(sum(quantity) AS BIGINT) AS units
+  FROM sales_fact GROUP BY ALL
+), after AS (
+  SELECT store_id, business_date, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS revenue,
+         CAST(count(DISTINCT transaction_id) AS BIGINT) AS transactions,
+         CAST(sum(quantity) AS BIGINT) AS units
+  FROM merged GROUP BY ALL
+)
+SELECT coalesce(b.store_id, a.store_id) AS store_id,
+       coalesce(b.business_date, a.business_date) AS business_date,
+       b.revenue AS revenue_before, a.revenue AS revenue_after,
+       b.transactions AS transactions_before, a.transactions AS transactions_after,
+       b.units AS units_before, a.units AS units_after
+FROM before b FULL OUTER JOIN after a
+  ON a.store_id = b.store_id AND a.business_date = b.business_date
+WHERE b.revenue IS DISTINCT FROM a.revenue OR b.transactions IS DISTINCT FROM a.transactions
+   OR b.units IS DISTINCT FROM a.units
+""")
+
+_OUTCOME_CTES = """
+, outcome_base AS (
+  SELECT f.file_path,
+         l.file_path IS NOT NULL AS listed,
+         r.pattern IS NOT NULL AS known,
+         coalesce(g.status = 'SUCCESS' AND g.file_size = f.file_size, false) AS loaded_before,
+         coalesce(c.header_ok, false) AS header_ok,
+         (SELECT count(*) FROM data_lines d WHERE d.source_file = f.file_path) AS n_lines
+  FROM feed_files f
+  LEFT JOIN listed l USING (file_path)
+  LEFT JOIN routed r USING (file_path)
+  LEFT JOIN file_ledger g USING (file_path)
+  LEFT JOIN checked_files c USING (file_path)
+)"""
+
+FILE_OUTCOMES_SQL = _with(_OUTCOME_CTES + """
+SELECT file_path,
+       CASE WHEN NOT listed THEN 'NOT_LISTED' WHEN NOT known THEN 'UNKNOWN_FEED'
+            WHEN loaded_before THEN 'SKIPPED_LOADED' WHEN NOT header_ok THEN 'FAILED'
+            ELSE 'LOADED' END AS outcome,
+       CAST(CASE WHEN listed AND known AND NOT loaded_before AND header_ok THEN n_lines ELSE 0 END
+            AS BIGINT) AS data_lines
+FROM outcome_base
+""")
+
+# The second of two loads over an unchanged folder: loaded files are skipped,
+# failed ones fail again.
+RERUN_LOAD_SQL = _with(_OUTCOME_CTES + """
+SELECT file_path,
+       CASE WHEN NOT listed THEN 'NOT_LISTED' WHEN NOT known THEN 'UNKNOWN_FEED'
+            WHEN loaded_before OR header_ok THEN 'SKIPPED_LOADED' ELSE 'FAILED' END AS outcome,
+       CAST(0 AS BIGINT) AS data_lines
+FROM outcome_base
+""")
