@@ -67,6 +67,38 @@ def number_in_blocks(
     ).drop("_block", "_rank", "_offset")
 
 
+def number_by_blocks(
+    df: DataFrame,
+    group_col: str,
+    block_col: str,
+    order_col: str,
+    out_col: str = "seq",
+) -> DataFrame:
+    """Number rows 1..n within ``group_col``, ordered by ``block_col`` then ``order_col``.
+
+    Every ``(group, block)`` is ranked on its own; a running sum over the
+    per-block sizes (one small row per block) gives each block's offset.
+    """
+    keyed = df.repartition(group_col, block_col)
+    in_block = Window.partitionBy(group_col, block_col).orderBy(order_col)
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
+    others = [c for c in keyed.columns if c not in (group_col, block_col)]
+    sizes = keyed.groupBy(group_col, block_col).agg(
+        F.count(F.struct(*others)).alias("_n")
+    )
+    before = (
+        Window.partitionBy(group_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.select(
+        group_col, block_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        ranked.join(offsets, [group_col, block_col])
+        .withColumn(out_col, (F.col("_offset") + F.col("_rank")).cast("int"))
+        .drop("_rank", "_offset")
+    )
+
+
 def number_data_lines(
     lines: DataFrame,
     files: DataFrame | None = None,

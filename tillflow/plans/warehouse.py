@@ -25,6 +25,7 @@ may be given as DataFrames; the folder then only holds what runs add.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +118,10 @@ class Warehouse:
     def committed(self) -> list[int]:
         return [b for b, _ in self.commits()]
 
+    def processed(self) -> list[int]:
+        """Committed runs that processed lines (wrote quarantine, facts, counts)."""
+        return [b for b, v in self.commits() if v == b]
+
     def next_batch(self) -> int:
         done = self.committed()
         return (max(done) + 1) if done else 1
@@ -144,18 +149,18 @@ class Warehouse:
         return self.base.fact if self.base.fact is not None else empty(self.spark, SALES_FACT)
 
     def quarantine(self) -> DataFrame:
-        new = self._read_batches("quarantine", QUARANTINE, self.committed())
+        new = self._read_batches("quarantine", QUARANTINE, self.processed())
         new = new.select(*QUARANTINE.fieldNames())
         return new if self.base.quarantine is None else self.base.quarantine.unionByName(new)
 
     def run_counts(self) -> DataFrame:
-        new = self._read_batches("run_counts", RUN_COUNTS, self.committed())
+        new = self._read_batches("run_counts", RUN_COUNTS, self.processed())
         new = new.select(*RUN_COUNTS.fieldNames())
         return new if self.base.run_counts is None else self.base.run_counts.unionByName(new)
 
     def run_counts_of(self, batch: int | None) -> DataFrame:
         """The run-count rows committed run ``batch`` appended (none for other runs)."""
-        if batch is None or batch not in self.committed():
+        if batch is None or batch not in self.processed():
             return empty(self.spark, RUN_COUNTS)
         try:
             return self.spark.read.schema(RUN_COUNTS).parquet(self.path("run_counts", batch))
@@ -324,7 +329,7 @@ def commit(wh: Warehouse, batch: int, fact_version: int, run_time: _dt.datetime)
 def load(
     wh: Warehouse,
     feed_files: DataFrame,
-    feed_lines: DataFrame,
+    feed_lines: DataFrame | Callable[[DataFrame], DataFrame],
     run_time: _dt.datetime,
     *,
     only: DataFrame | None = None,
@@ -336,7 +341,8 @@ def load(
 
     ``feed_files`` lists delivered files (``file_path, file_name,
     file_size``) and ``feed_lines`` holds their physical lines
-    (``file_path, line_no, raw_line``). ``only`` restricts the run to some
+    (``file_path, line_no, raw_line``), or is a function that reads the
+    lines of the files it is given. ``only`` restricts the run to some
     file paths; ``arrival`` (``file_path, arrival``) ranks files when ties on
     event time must follow arrival order rather than file name.
     ``stop_after`` names a step of ``STEPS`` after which to stop.
@@ -354,6 +360,9 @@ def load(
     pending = files.skip_loaded_files(routed, wh.ledger())
     if only is not None:
         pending = pending.join(only.select("file_path"), "file_path", "left_semi")
+    if callable(feed_lines):
+        # Read only the lines of files this run will attempt.
+        feed_lines = feed_lines(pending)
     checked_files = files.check_headers(
         pending.select("file_path", "file_name", "file_size", "pattern", "expected_columns", "width"),
         feed_lines,
