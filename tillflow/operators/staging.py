@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import strip_whitespace
 
 # Physical lines per numbering block.
-BLOCK_LINES = 1 << 16
+BLOCK_LINES = 1 << 14
 
 
 def number_in_blocks(
@@ -30,41 +30,37 @@ def number_in_blocks(
 ) -> DataFrame:
     """Number rows 1..n within ``group_col`` in ``order_col`` order.
 
-    ``order_col`` must be a non-negative integer. Rows equal in
-    ``(group_col, order_col)`` are copies of one row and collapse to one.
+    ``order_col`` must be a non-negative integer. Rows equal in every
+    column are copies of one row and collapse to one.
     """
     # One shuffle on (group, block) serves the copy collapse, the window and
     # the per-block counts below.
-    blocked = df.withColumn(
-        "_block", F.floor(F.col(order_col) / F.lit(block_lines))
-    ).repartition(group_col, "_block")
-    # Collapse copies first so they cannot take two numbers.
-    other = [c for c in blocked.columns if c not in (group_col, "_block", order_col)]
-    deduped = blocked.groupBy(group_col, "_block", order_col).agg(
-        *[F.first(c).alias(c) for c in other]
-    )
-    in_block = Window.partitionBy(group_col, "_block").orderBy(order_col)
-    ranked = deduped.withColumn("_rank", F.row_number().over(in_block))
-    # Block sizes come from the same deduplicated rows. Counting a struct of
-    # every column keeps this branch's shuffle input identical to the main
-    # branch's, so Spark reuses one shuffle instead of scanning twice.
-    sizes = deduped.groupBy(group_col, "_block").agg(
-        F.count(F.struct(order_col, *other)).alias("_n")
+    blocked = (
+        df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_lines)))
+        .repartition(group_col, "_block")
+        .distinct()
     )
+    return _number(blocked, group_col, "_block", order_col, out_col).drop("_block")
+
+
+def _number(keyed: DataFrame, group_col: str, block_col: str, order_col: str, out_col: str) -> DataFrame:
+    in_block = Window.partitionBy(group_col, block_col).orderBy(order_col)
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
+    # Counting a struct of every column keeps this branch's input identical
+    # to the main branch's, so both read one shuffle instead of two.
+    others = [c for c in keyed.columns if c not in (group_col, block_col)]
+    sizes = keyed.groupBy(group_col, block_col).agg(F.count(F.struct(*others)).alias("_n"))
     before = (
-        Window.partitionBy(group_col)
-        .orderBy("_block")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(group_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(
-        group_col,
-        "_block",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        group_col, block_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        ranked.join(offsets, [group_col, block_col])
+        .withColumn(out_col, (F.col("_offset") + F.col("_rank")).cast("int"))
+        .drop("_rank", "_offset")
     )
-    numbered = ranked.join(offsets, [group_col, "_block"])
-    return numbered.withColumn(
-        out_col, (F.col("_offset") + F.col("_rank")).cast("int")
-    ).drop("_block", "_rank", "_offset")
 
 
 def number_by_blocks(
@@ -79,24 +75,7 @@ def number_by_blocks(
     Every ``(group, block)`` is ranked on its own; a running sum over the
     per-block sizes (one small row per block) gives each block's offset.
     """
-    keyed = df.repartition(group_col, block_col)
-    in_block = Window.partitionBy(group_col, block_col).orderBy(order_col)
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
-    others = [c for c in keyed.columns if c not in (group_col, block_col)]
-    sizes = keyed.groupBy(group_col, block_col).agg(
-        F.count(F.struct(*others)).alias("_n")
-    )
-    before = (
-        Window.partitionBy(group_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select(
-        group_col, block_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    return (
-        ranked.join(offsets, [group_col, block_col])
-        .withColumn(out_col, (F.col("_offset") + F.col("_rank")).cast("int"))
-        .drop("_rank", "_offset")
-    )
+    return _number(df.repartition(group_col, block_col), group_col, block_col, order_col, out_col)
 
 
 def number_data_lines(

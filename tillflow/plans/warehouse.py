@@ -309,7 +309,7 @@ def process_staged(
 
     valid = quality.normalize_valid_rows(checked, keep=("arrival",))
     merged = dedup.merge_newer_wins(wh.fact(), valid, run_time, arrival=F.col("arrival"))
-    wh.write(merged, "fact", batch, partition_by="business_date")
+    wh.write(clustered_by_day(merged), "fact", batch, partition_by="business_date")
     step("fact")
 
     run_rows = counts.run_count_rows(counts.file_counts(checked, ok_files), run_time)
@@ -318,6 +318,18 @@ def process_staged(
     return batch
 
 
+def clustered_by_day(fact: DataFrame) -> DataFrame:
+    """Lay fact rows out by business date, then store, for a date-partitioned write.
+
+    Range partitioning keeps each task to a few adjacent dates (so few files
+    per date) while still splitting a heavy date across tasks by store;
+    sorting within tasks makes every file sorted by store for pruning.
+    """
+    return fact.repartitionByRange("business_date", "store_id").sortWithinPartitions(
+        "business_date", "store_id"
+    )
+
+
 def commit(wh: Warehouse, batch: int, fact_version: int, run_time: _dt.datetime) -> None:
     """Make run ``batch`` visible: one row, written after everything else."""
     row = wh.spark.createDataFrame(
