@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,6 +89,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base or BaseState()
+        self._commits: list[tuple[int, int]] | None = None
 
     # ---- paths and commits ------------------------------------------------
 
@@ -106,14 +108,20 @@ class Warehouse:
         )
 
     def commits(self) -> list[tuple[int, int]]:
-        """(batch id, fact version) of every committed run, in batch order."""
-        try:
-            rows = self.spark.read.parquet(self.path("commits")).select(
-                "batch_id", "fact_version"
-            ).collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r.batch_id), int(r.fact_version)) for r in rows)
+        """(batch id, fact version) of every committed run, in batch order.
+
+        Read once and remembered; this warehouse object writes the only new
+        commits (one writer at a time), and updates the list when it does.
+        """
+        if self._commits is None:
+            try:
+                rows = self.spark.read.parquet(self.path("commits")).select(
+                    "batch_id", "fact_version"
+                ).collect()
+            except AnalysisException:
+                rows = []
+            self._commits = sorted((int(r.batch_id), int(r.fact_version)) for r in rows)
+        return list(self._commits)
 
     def committed(self) -> list[int]:
         return [b for b, _ in self.commits()]
@@ -304,17 +312,22 @@ def process_staged(
         ok_files.withColumnRenamed("file_path", "source_file"), "source_file", "inner"
     )
     checked = quality.check_lines(lines)
-    wh.write(quality.quarantine_rows(checked, run_time), "quarantine", batch)
-    step("quarantine")
-
     valid = quality.normalize_valid_rows(checked, keep=("arrival",))
     merged = dedup.merge_newer_wins(wh.fact(), valid, run_time, arrival=F.col("arrival"))
-    wh.write(clustered_by_day(merged), "fact", batch, partition_by="business_date")
-    step("fact")
-
     run_rows = counts.run_count_rows(counts.file_counts(checked, ok_files), run_time)
-    wh.write(run_rows, "run_counts", batch)
-    step("run_counts")
+    # The three outputs read the same staged lines and none is visible
+    # before the commit, so their jobs run side by side.
+    outputs = [
+        (quality.quarantine_rows(checked, run_time), "quarantine", None),
+        (clustered_by_day(merged), "fact", "business_date"),
+        (run_rows, "run_counts", None),
+    ]
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(wh.write, df, table, batch, part) for df, table, part in outputs]
+        for f in done:
+            f.result()
+    for _, table, _ in outputs:
+        step(table)
     return batch
 
 
@@ -336,6 +349,7 @@ def commit(wh: Warehouse, batch: int, fact_version: int, run_time: _dt.datetime)
         [(fact_version, run_time)], "fact_version long, committed_at timestamp"
     )
     row.coalesce(1).write.mode("overwrite").parquet(wh.path("commits", batch))
+    wh._commits = None
 
 
 def load(
