@@ -43,8 +43,9 @@ def number_in_blocks(
     return _number(blocked, group_col, "_block", order_col, out_col).drop("_block")
 
 
-def _number(keyed: DataFrame, group_col: str, block_col: str, order_col: str, out_col: str) -> DataFrame:
-    in_block = Window.partitionBy(group_col, block_col).orderBy(order_col)
+def _number(keyed: DataFrame, group_col: str, block_col: str, order_col, out_col: str) -> DataFrame:
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    in_block = Window.partitionBy(group_col, block_col).orderBy(*order)
     ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
     # Counting a struct of every column keeps this branch's input identical
     # to the main branch's, so both read one shuffle instead of two.
@@ -67,11 +68,14 @@ def number_by_blocks(
     df: DataFrame,
     group_col: str,
     block_col: str,
-    order_col: str,
+    order_col,
     out_col: str = "seq",
 ) -> DataFrame:
     """Number rows 1..n within ``group_col``, ordered by ``block_col`` then ``order_col``.
 
+    ``order_col`` is a column name or a list of them. Every row gets its own
+    number, equal rows included.
+
     Every ``(group, block)`` is ranked on its own; a running sum over the
     per-block sizes (one small row per block) gives each block's offset.
     """
