@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import strip_whitespace
 
 # Physical lines per numbering block.
-BLOCK_LINES = 1 << 14
+BLOCK_LINES = 1 << 16
 
 
 def number_in_blocks(
@@ -30,17 +30,19 @@ def number_in_blocks(
 ) -> DataFrame:
     """Number rows 1..n within ``group_col`` in ``order_col`` order.
 
-    ``order_col`` must be a non-negative integer. Rows equal in every
-    column are copies of one row and collapse to one.
+    ``order_col`` must be a non-negative integer. Rows equal in
+    ``(group_col, order_col)`` are copies of one row and collapse to one.
     """
     # One shuffle on (group, block) serves the copy collapse, the window and
-    # the per-block counts below.
-    blocked = (
-        df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_lines)))
-        .repartition(group_col, "_block")
-        .distinct()
+    # the per-block counts.
+    blocked = df.withColumn(
+        "_block", F.floor(F.col(order_col) / F.lit(block_lines))
+    ).repartition(group_col, "_block")
+    other = [c for c in blocked.columns if c not in (group_col, "_block", order_col)]
+    deduped = blocked.groupBy(group_col, "_block", order_col).agg(
+        *[F.first(c).alias(c) for c in other]
     )
-    return _number(blocked, group_col, "_block", order_col, out_col).drop("_block")
+    return _number(deduped, group_col, "_block", order_col, out_col).drop("_block")
 
 
 def _number(keyed: DataFrame, group_col: str, block_col: str, order_col, out_col: str) -> DataFrame:
