@@ -227,7 +227,7 @@ def test_bad_bytes_fail_only_their_file(spark, tmp_path):
     with open(land / "sales_day_2.csv", "wb") as f:
         # Deliberately corrupted bytes, made up for this test.
         f.write((HEADER + "\r\nT2,2026-01-02T10:00:00,S1,A,mu\xff\xfeg,1,1.00\r\n").encode("latin-1"))
-    write_file(land, "sales_day_3.csv", ["﻿" + HEADER, "T3,2026-01-03T10:00:00,S1,A,mug,1,1.00"])
+    write_file(land, "sales_day_3.csv", ["\ufeff" + HEADER, "T3,2026-01-03T10:00:00,S1,A,mug,1,1.00"])
     wh = Warehouse(spark, str(tmp_path / "wh"))
     run_load(spark, land, wh)
     status = dict(wh.ledger().select("file_name", "status").collect())
