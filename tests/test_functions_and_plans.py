@@ -116,3 +116,28 @@ def test_header_check_reads_only_line_one(spark):
     b = FeedBatch.from_folder(spark, scale_dir("sf0.001"))
     plan = _plan(b.headers)
     assert "EqualTo(line_no,1)" in plan
+
+
+def test_sql_functions_match_the_column_helpers(spark):
+    from tillflow.plans.sql_surface import register_functions
+
+    register_functions(spark)
+    df = spark.createDataFrame([(v,) for v in TIMESTAMPS], "v string")
+    df.createOrReplaceTempView("edge_texts")
+    got = spark.sql(
+        "SELECT v, try_sale_int(v) AS i, try_sale_decimal(v) AS d, try_sale_timestamp(v) AS ts FROM edge_texts"
+    )
+    want = df.select("v", parse_integer("v").alias("i"), parse_decimal("v").alias("d"),
+                     parse_timestamp("v").alias("ts"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
+
+
+def test_report_views(spark, tmp_path):
+    from tillflow.plans.sql_surface import register_views
+    from tillflow.plans.warehouse import Warehouse
+
+    register_views(spark, Warehouse(spark, str(tmp_path / "wh")))
+    row = spark.sql("SELECT * FROM reconciliation").first()
+    assert tuple(row) == (0, 0, 0, 0, 0)
