@@ -26,7 +26,7 @@ def approx_distinct_transactions(fact: DataFrame, keys=("store_id", "business_da
     """Estimated distinct transaction ids per group, from mergeable theta sketches."""
     sketch = F.theta_sketch_agg("transaction_id", THETA_LG_ENTRIES)
     return fact.groupBy(*keys).agg(
-        F.theta_sketch_estimate(sketch).cast("long").alias("est_transactions")
+        F.round(F.theta_sketch_estimate(sketch)).cast("long").alias("est_transactions")
     )
 
 

@@ -31,6 +31,7 @@ from tillflow.schemas import (
     QUARANTINE,
     SALES_FACT,
 )
+from tillflow.session import scratch_path
 from tillflow.sources.tables import read_table
 
 
@@ -172,8 +173,20 @@ def file_business_date_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_data_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged data lines of every accepted file, numbered from one per file."""
-    return _batch(spark, folder).data_lines.select("source_file", "line_no", "raw_line")
+    """Stage the data lines of every accepted file, numbered from one per file.
+
+    The lines are written as a run's staging in a new warehouse folder, which
+    replaces each staged file's lines and keeps other files' lines, and the
+    staged table is read back.
+    """
+    from tillflow.plans.warehouse import Warehouse, commit
+
+    b = _batch(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "staging"))
+    batch = wh.next_batch()
+    wh.write(b.data_lines.select("source_file", "line_no", "raw_line"), "staging", batch)
+    commit(wh, batch, 0, b.run_time)
+    return wh.staged_lines()
 
 
 # ---- lines -----------------------------------------------------------------
@@ -218,9 +231,15 @@ def validate_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected data line with its reason and the run's time."""
+    """Every rejected data line with its reason and the run's time, as appended.
+
+    The rows are appended as one run's part of a quarantine table in a new
+    folder and read back.
+    """
     b = _batch(spark, folder)
-    return quality.quarantine_rows(b.checked, b.run_time)
+    out = scratch_path(spark, "quarantine") + "/batch_id=1"
+    quality.quarantine_rows(b.checked, b.run_time).write.parquet(out)
+    return spark.read.schema(QUARANTINE).parquet(out)
 
 
 def normalize_valid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
