@@ -11,7 +11,7 @@ from conftest import scale_dir
 from tillflow.operators.files import register_feeds
 from tillflow.plans.load_jobs import backfill_by_day, open_warehouse, setup_tables
 from tillflow.plans.warehouse import Warehouse, load
-from tillflow.schemas import FACT_DATA_COLUMNS, FEED_FILES, FEED_REGISTRY, WAREHOUSE_TABLES
+from tillflow.schemas import FACT_DATA_COLUMNS, FEED_REGISTRY, WAREHOUSE_TABLES
 from tillflow.streaming.folder_stream import manifest_file_stream, manifest_stream, stream_folder
 
 RUN = dt.datetime(2026, 2, 1, 12)
