@@ -59,6 +59,33 @@ def split_lines(data_lines: DataFrame) -> DataFrame:
     )
 
 
+def _rules(expected: Column) -> list[tuple[Column, Column]]:
+    """The rules in order, as (reason, fails) pairs over the typed columns."""
+    width, qty, price = F.col("width"), F.col("quantity"), F.col("price")
+    return [
+        (width_reason(width, expected), width != expected),
+        (F.lit(NULL_TRANSACTION_ID), trim_spaces("transaction_id") == ""),
+        (F.lit(INVALID_TIMESTAMP), F.col("ts").isNull()),
+        (F.lit(SKU_TOO_LONG), F.length(trim_spaces("sku")) > MAX_SKU_LENGTH),
+        (F.lit(NULL_SKU_NAME), trim_spaces("sku_name") == ""),
+        (F.lit(INVALID_QUANTITY), qty.isNull() | (qty <= 0)),
+        (F.lit(INVALID_PRICE), price.isNull() | ~F.col("positive")),
+    ]
+
+
+def line_is_valid() -> Column:
+    """True when a checked line fails no rule.
+
+    Equivalent to ``error_reason IS NULL`` but written as a flat conjunction:
+    filters on it stay small and fast, while a filter on the reason itself
+    would carry the whole ordered rule chain.
+    """
+    ok = F.lit(True)
+    for _, fails in _rules(F.col("width_expected_")):
+        ok = ok & ~F.coalesce(fails, F.lit(False))
+    return ok
+
+
 def check_lines(data_lines: DataFrame, expected_width: Column | None = None) -> DataFrame:
     """Split, coerce and validate data lines.
 
@@ -66,8 +93,9 @@ def check_lines(data_lines: DataFrame, expected_width: Column | None = None) ->
     ``width_expected`` (the chosen feed's field count; ``expected_width`` or
     the sales width otherwise) and ``file_date``. Adds the split fields, the
     coerced ``ts``, ``quantity``, ``price``, ``positive``, the first failed
-    rule as ``error_reason`` (null when valid) and, for valid lines,
-    ``business_date`` and ``is_late``.
+    rule as ``error_reason`` (null when valid), ``width_expected_`` (the
+    width the rules used), and ``business_date`` and ``is_late``, which are
+    meaningful on valid lines only.
     """
     if expected_width is None:
         expected_width = (
@@ -78,40 +106,37 @@ def check_lines(data_lines: DataFrame, expected_width: Column | None = None) ->
     split = split_lines(data_lines)
     typed = split.select(
         "*",
-        expected_width.alias("_expected"),
+        expected_width.alias("width_expected_"),
         parse_timestamp("ts_text").alias("ts"),
         parse_integer("quantity_text").alias("quantity"),
         parse_decimal("price_text").alias("price"),
         is_positive_number("price_text").alias("positive"),
     )
-    reason = (
-        F.when(F.col("width") != F.col("_expected"), width_reason(F.col("width"), F.col("_expected")))
-        .when(trim_spaces("transaction_id") == "", F.lit(NULL_TRANSACTION_ID))
-        .when(F.col("ts").isNull(), F.lit(INVALID_TIMESTAMP))
-        .when(F.length(trim_spaces("sku")) > MAX_SKU_LENGTH, F.lit(SKU_TOO_LONG))
-        .when(trim_spaces("sku_name") == "", F.lit(NULL_SKU_NAME))
-        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit(INVALID_QUANTITY))
-        .when(F.col("price").isNull() | ~F.col("positive"), F.lit(INVALID_PRICE))
-    )
-    checked = typed.withColumn("error_reason", reason).drop("_expected")
-    valid = F.col("error_reason").isNull()
-    checked = checked.withColumn("business_date", F.when(valid, F.to_date("ts")))
+    rules = _rules(F.col("width_expected_"))
+    reason = F.when(rules[0][1], rules[0][0])
+    for text, fails in rules[1:]:
+        reason = reason.when(fails, text)
+    checked = typed.withColumn("error_reason", reason)
+    # The business date and late flag are read only on valid lines. They are
+    # not guarded by the reason here: Spark would inline the whole rule chain
+    # into each guard and evaluate it again per row.
+    checked = checked.withColumn("business_date", F.to_date("ts"))
     if "file_date" in checked.columns:
-        late = valid & F.col("file_date").isNotNull() & (F.col("business_date") != F.col("file_date"))
+        late = F.col("file_date").isNotNull() & (F.col("business_date") != F.col("file_date"))
         checked = checked.withColumn("is_late", F.coalesce(late, F.lit(False)))
     return checked
 
 
 def width_check(checked: DataFrame) -> DataFrame:
     """Lines whose field count differs from the feed's width, with the reason text."""
-    return checked.filter(F.col("error_reason").startswith("COLUMN_COUNT_MISMATCH(")).select(
+    return checked.filter(F.col("width") != F.col("width_expected_")).select(
         *LINE_KEY, "raw_line", "error_reason"
     )
 
 
 def quarantine_rows(checked: DataFrame, run_time: _dt.datetime) -> DataFrame:
     """Every rejected line with its one reason, stamped with the run's time."""
-    return checked.filter(F.col("error_reason").isNotNull()).select(
+    return checked.filter(~line_is_valid()).select(
         *LINE_KEY,
         F.col("raw_line").alias("raw_data"),
         "error_reason",
@@ -121,7 +146,7 @@ def quarantine_rows(checked: DataFrame, run_time: _dt.datetime) -> DataFrame:
 
 def normalize_valid_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed sales from the valid lines: trimmed keys, upper-case name, UTC business date."""
-    return checked.filter(F.col("error_reason").isNull()).select(
+    return checked.filter(line_is_valid()).select(
         *LINE_KEY,
         trim_spaces("transaction_id").alias("transaction_id"),
         F.col("ts").alias("timestamp"),
@@ -137,7 +162,7 @@ def normalize_valid_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 def flag_late_rows(checked: DataFrame) -> DataFrame:
     """Valid rows with their file's date and whether the sale happened on another day."""
-    return checked.filter(F.col("error_reason").isNull()).select(
+    return checked.filter(line_is_valid()).select(
         *LINE_KEY, "business_date", "file_date", "is_late"
     )
 

@@ -135,6 +135,8 @@ class Warehouse:
         return (max(done) + 1) if done else 1
 
     def write(self, df: DataFrame, table: str, batch: int, partition_by=None) -> None:
+        """Write one run's part of a table (replacing leftovers of a stopped run)."""
+        self.spark.sparkContext.setJobDescription(f"run {batch}: write {table}")
         w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             w = w.partitionBy(partition_by)
