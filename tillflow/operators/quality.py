@@ -134,9 +134,16 @@ def width_check(checked: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(checked: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """Every rejected line with its one reason, stamped with the run's time."""
-    return checked.filter(~line_is_valid()).select(
+def quarantine_rows(
+    checked: DataFrame, run_time: _dt.datetime, valid: Column | None = None
+) -> DataFrame:
+    """Every rejected line with its one reason, stamped with the run's time.
+
+    ``valid`` tells valid lines apart; by default the rules are evaluated,
+    but a stored reason column can be tested instead.
+    """
+    valid = line_is_valid() if valid is None else valid
+    return checked.filter(~valid).select(
         *LINE_KEY,
         F.col("raw_line").alias("raw_data"),
         "error_reason",
@@ -144,9 +151,12 @@ def quarantine_rows(checked: DataFrame, run_time: _dt.datetime) -> DataFrame:
     )
 
 
-def normalize_valid_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_valid_rows(
+    checked: DataFrame, keep: tuple[str, ...] = (), valid: Column | None = None
+) -> DataFrame:
     """Typed sales from the valid lines: trimmed keys, upper-case name, UTC business date."""
-    return checked.filter(line_is_valid()).select(
+    valid = line_is_valid() if valid is None else valid
+    return checked.filter(valid).select(
         *LINE_KEY,
         trim_spaces("transaction_id").alias("transaction_id"),
         F.col("ts").alias("timestamp"),

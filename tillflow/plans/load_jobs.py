@@ -24,6 +24,7 @@ from tillflow.plans.warehouse import (
     load,
     outcomes_of,
     process_staged,
+    stage_and_check,
 )
 from tillflow.schemas import (
     BASE_DATE,
@@ -158,12 +159,12 @@ def process_staged_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     b = FeedBatch(ff, wh.registry(), fl)
     run_time = run_clock()
     batch = wh.next_batch()
-    wh.write(b.data_lines.select("source_file", "line_no", "raw_line"), "staging", batch)
-    staged = spark.read.parquet(wh.path("staging", batch))
-    ok_files = b.accepted.select(
+    accepted = b.accepted.select(
         "file_path", "width_expected", "file_date", F.lit(0).cast("long").alias("arrival")
     )
-    version = process_staged(wh, batch, staged, ok_files, run_time)
+    wh.write(stage_and_check(fl, accepted), "staging", batch)
+    staged = spark.read.parquet(wh.path("staging", batch))
+    version = process_staged(wh, batch, staged, accepted.select("file_path"), run_time)
     commit(wh, batch, version, run_time)
     return wh.run_counts_of(batch).select("source_file", *counts.COUNT_COLUMNS)
 

@@ -4,7 +4,8 @@ Layout under ``root`` (every table is plain Parquet)::
 
     ledger/batch_id=N/phase=start|final   ledger status events of run N
     files/batch_id=N                      the files run N attempted and why
-    staging/batch_id=N                    numbered data lines of run N
+    staging/batch_id=N                    numbered data lines of run N, with
+                                          each line's validation result
     quarantine/batch_id=N                 rejected lines of run N
     run_counts/batch_id=N                 per-file counts of run N
     files_status/batch_id=N               each attempted file's outcome in run N
@@ -291,36 +292,49 @@ def outcomes_of(
     return out.select("file_path", outcome.alias("outcome"), lines.cast("long").alias("data_lines"))
 
 
+def stage_and_check(feed_lines: DataFrame, files_to_stage: DataFrame) -> DataFrame:
+    """Numbered data lines of ``files_to_stage`` with each line's validation result.
+
+    ``files_to_stage`` holds ``file_path, width_expected, file_date, arrival``.
+    Staging keeps the checked form, so later steps read typed columns and
+    the stored reason instead of parsing every line again.
+    """
+    staged = staging.number_data_lines(
+        feed_lines, files_to_stage, carry=("width_expected", "file_date", "arrival")
+    )
+    return quality.check_lines(staged)
+
+
 def process_staged(
     wh: Warehouse,
     batch: int,
-    staged: DataFrame,
+    checked: DataFrame,
     ok_files: DataFrame,
     run_time: _dt.datetime,
     step=lambda name: None,
 ) -> int:
-    """Quarantine, deduplicate, merge and count the staged lines of ``ok_files``.
+    """Quarantine, deduplicate, merge and count the checked staged lines of ``ok_files``.
 
-    ``ok_files`` holds ``file_path, width_expected, file_date, arrival`` of
-    the files whose lines count. Writes run ``batch``'s quarantine rows, its
-    new fact version and its run counts, and returns the fact version that is
-    current after it (the previous one when no file has lines to load).
+    ``checked`` is staging in checked form (see ``stage_and_check``);
+    ``ok_files`` holds the ``file_path`` of the files whose lines count.
+    Writes run ``batch``'s quarantine rows, its new fact version and its run
+    counts, and returns the fact version that is current after it (the
+    previous one when no file has lines to load).
     """
     previous = wh.commits()
     version = previous[-1][1] if previous else 0
     if ok_files.isEmpty():
         return version
-    lines = staged.join(
-        ok_files.withColumnRenamed("file_path", "source_file"), "source_file", "inner"
-    )
-    checked = quality.check_lines(lines)
-    valid = quality.normalize_valid_rows(checked, keep=("arrival",))
+    paths = ok_files.select(F.col("file_path").alias("source_file"))
+    lines = checked.join(paths, "source_file", "left_semi")
+    valid_line = F.col("error_reason").isNull()
+    valid = quality.normalize_valid_rows(lines, keep=("arrival",), valid=valid_line)
     merged = dedup.merge_newer_wins(wh.fact(), valid, run_time, arrival=F.col("arrival"))
-    run_rows = counts.run_count_rows(counts.file_counts(checked, ok_files), run_time)
+    run_rows = counts.run_count_rows(counts.file_counts(lines, ok_files), run_time)
     # The three outputs read the same staged lines and none is visible
     # before the commit, so their jobs run side by side.
     outputs = [
-        (quality.quarantine_rows(checked, run_time), "quarantine", None),
+        (quality.quarantine_rows(lines, run_time, valid=valid_line), "quarantine", None),
         (clustered_by_day(merged), "fact", "business_date"),
         (run_rows, "run_counts", None),
     ]
@@ -418,9 +432,8 @@ def load(
     )
     step("start")
 
-    staged = staging.number_data_lines(feed_lines, attempt.filter("header_ok"))
-    wh.write(staged, "staging", batch)
-    staged = spark.read.schema(STAGED_LINES).parquet(wh.path("staging", batch))
+    wh.write(stage_and_check(feed_lines, attempt.filter("header_ok")), "staging", batch)
+    staged = spark.read.parquet(wh.path("staging", batch))
     step("staging")
 
     totals = staging.file_line_totals(staged)
@@ -437,7 +450,7 @@ def load(
     )
     wh.write(status, "files_status", batch)
     status = spark.read.parquet(wh.path("files_status", batch))
-    ok_files = status.filter("ok").select("file_path", "width_expected", "file_date", "arrival")
+    ok_files = status.filter("ok").select("file_path")
 
     version = process_staged(wh, batch, staged, ok_files, run_time, step)
 
