@@ -91,3 +91,23 @@ def errors_by_file_reason(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("error_count"),
         F.count_distinct("line_no").alias("distinct_lines"),
     )
+
+
+def late_revenue_by_store_day(latest: DataFrame, files: DataFrame) -> DataFrame:
+    """Per store-day, the revenue that arrived in files dated after the sale's day.
+
+    ``latest`` holds the winning row per transaction (with ``source_file``),
+    ``files`` each file's ``file_path`` and ``file_date``. A day's late
+    revenue is what changed after the day had closed; files without a date
+    count as on time.
+    """
+    dated = latest.join(
+        files.select(F.col("file_path").alias("source_file"), "file_date"), "source_file", "left"
+    )
+    late = F.coalesce(F.col("file_date") > F.col("business_date"), F.lit(False))
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    return dated.groupBy("store_id", "business_date").agg(
+        F.coalesce(F.sum(F.when(late, line_revenue())), zero).cast(REVENUE_TYPE).alias("late_revenue"),
+        F.count_if(late).alias("late_transactions"),
+        F.coalesce(F.sum(F.when(~late, line_revenue())), zero).cast(REVENUE_TYPE).alias("on_time_revenue"),
+    )

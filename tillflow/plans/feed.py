@@ -307,6 +307,12 @@ def feed_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder).reconciliation()
 
 
+def late_revenue_by_store_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store-day, revenue of winning rows that arrived in later-dated files."""
+    b = _batch(spark, folder)
+    return reports.late_revenue_by_store_day(b.latest, b.accepted)
+
+
 def feed_store_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store per day straight from the feed, validated and deduplicated."""
     return reports.store_daily_summary(_batch(spark, folder).latest)

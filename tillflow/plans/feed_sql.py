@@ -523,3 +523,14 @@ SELECT file_path,
        CAST(0 AS BIGINT) AS data_lines
 FROM outcome_base
 """)
+
+LATE_REVENUE_BY_STORE_DAY_SQL = _with("""
+SELECT l.store_id, l.business_date,
+       CAST(coalesce(sum(CASE WHEN a.file_date > l.business_date THEN l.price * l.quantity END), 0)
+            AS DECIMAL(31,2)) AS late_revenue,
+       CAST(count(*) FILTER (WHERE a.file_date > l.business_date) AS BIGINT) AS late_transactions,
+       CAST(coalesce(sum(CASE WHEN NOT coalesce(a.file_date > l.business_date, false)
+                              THEN l.price * l.quantity END), 0) AS DECIMAL(31,2)) AS on_time_revenue
+FROM latest l LEFT JOIN accepted a ON a.file_path = l.source_file
+GROUP BY l.store_id, l.business_date
+""")
