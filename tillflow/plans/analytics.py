@@ -112,7 +112,7 @@ def price_outliers(valid: DataFrame, fence: float = 3.0, min_lines: int = 20) ->
 
     Fences are ``q1 - fence*IQR`` and ``q3 + fence*IQR`` of the SKU's prices
     over all valid lines; SKUs with fewer than ``min_lines`` lines are not
-    judged.
+    scored.
     """
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     stats = valid.groupBy("sku").agg(F.count(F.lit(1)).alias("sku_lines"), q.alias("q")).select(
