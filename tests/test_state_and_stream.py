@@ -12,7 +12,14 @@ from tillflow.operators.files import register_feeds
 from tillflow.plans.load_jobs import backfill_by_day, open_warehouse, setup_tables
 from tillflow.plans.warehouse import Warehouse, load
 from tillflow.schemas import FACT_DATA_COLUMNS, FEED_REGISTRY, WAREHOUSE_TABLES
-from tillflow.streaming.folder_stream import manifest_file_stream, manifest_stream, stream_folder
+from tillflow.operators.reports import store_daily_summary
+from tillflow.streaming.folder_stream import (
+    current_store_daily_summary,
+    manifest_file_stream,
+    manifest_stream,
+    refresh_store_daily_summary,
+    stream_folder,
+)
 
 RUN = dt.datetime(2026, 2, 1, 12)
 
@@ -51,7 +58,10 @@ def test_stream_restart_resumes_and_equals_one_at_a_time(spark, tmp_path):
         )
 
     def run():
-        q = stream_folder(wh, manifest_stream(spark, str(manifest_dir)), lines, checkpoint)
+        q = stream_folder(
+            wh, manifest_stream(spark, str(manifest_dir)), lines, checkpoint,
+            after_load=refresh_store_daily_summary,
+        )
         q.awaitTermination()
 
     deliver(0)
@@ -69,6 +79,7 @@ def test_stream_restart_resumes_and_equals_one_at_a_time(spark, tmp_path):
         one_by_one.fact().select(*FACT_DATA_COLUMNS)
     )
     assert len(wh.committed()) <= 3 + 1
+    assert rows(current_store_daily_summary(wh)) == rows(store_daily_summary(wh.fact()))
 
 
 def test_setup_creates_missing_tables_and_is_repeatable(spark, tmp_path):
