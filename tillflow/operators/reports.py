@@ -17,13 +17,18 @@ def line_revenue() -> Column:
     return F.col("price") * F.col("quantity")
 
 
-def store_daily_summary(fact: DataFrame) -> DataFrame:
-    """Revenue, distinct transactions and units per store per business date, ordered."""
+def store_daily_summary(fact: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Revenue, distinct transactions and units per store per business date, ordered.
+
+    With ``unique_ids`` (rows already one per id, as after deduplication)
+    the distinct count is a plain count, which saves a shuffle.
+    """
+    transactions = F.count(F.lit(1)) if unique_ids else F.count_distinct("transaction_id")
     return (
         fact.groupBy("store_id", "business_date")
         .agg(
             F.sum(line_revenue()).cast(REVENUE_TYPE).alias("total_revenue"),
-            F.count_distinct("transaction_id").alias("total_transactions"),
+            transactions.alias("total_transactions"),
             F.sum("quantity").cast("long").alias("total_units"),
         )
         .orderBy("store_id", "business_date")

@@ -315,7 +315,7 @@ def late_revenue_by_store_day_job(spark: SparkSession, folder: str) -> DataFrame
 
 def feed_store_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store per day straight from the feed, validated and deduplicated."""
-    return reports.store_daily_summary(_batch(spark, folder).latest)
+    return reports.store_daily_summary(_batch(spark, folder).latest, unique_ids=True)
 
 
 # ---- feed audits -----------------------------------------------------------
