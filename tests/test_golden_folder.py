@@ -249,3 +249,26 @@ def test_long_file_numbers_lines_across_blocks(spark, tmp_path):
     got = number_data_lines(lines, None, block_lines=16).orderBy("line_no").collect()
     kept = [i for i in range(2, 300) if i % 7]
     assert [r.line_no for r in got] == list(range(1, len(kept) + 1))
+
+
+def test_file_split_into_many_parts_keeps_its_line_numbers(spark, tmp_path):
+    from tillflow.sources.landing import read_landing_lines
+
+    land = tmp_path / "landing"
+    land.mkdir()
+    lines = [HEADER] + [f"T{i},2026-01-01T10:00:00,S1,A,mug,1,1.00" for i in range(1, 3001)]
+    lines[1500] = ""
+    path = write_file(land, "sales_day_1.csv", lines)
+    write_file(land, "sales_day_2.csv", [HEADER, "T9,2026-01-02T10:00:00,S1,A,mug,1,1.00"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        splits = spark.read.text(path).rdd.getNumPartitions()
+        got = read_landing_lines(spark, [path, str(land / "sales_day_2.csv")])
+        rows = got.filter(F.col("file_path").endswith("sales_day_1.csv")).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert splits > 1
+    assert [r.line_no for r in rows] == list(range(1, len(lines) + 1))
+    assert [r.raw_line for r in rows] == lines
