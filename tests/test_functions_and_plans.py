@@ -141,3 +141,14 @@ def test_report_views(spark, tmp_path):
     register_views(spark, Warehouse(spark, str(tmp_path / "wh")))
     row = spark.sql("SELECT * FROM reconciliation").first()
     assert tuple(row) == (0, 0, 0, 0, 0)
+
+
+def test_routing_in_pieces_equals_one_broadcast(spark):
+    from tillflow.operators.files import list_feed_files, route_files
+
+    folder = scale_dir("sf0.001")
+    files = list_feed_files(spark.read.parquet(f"{folder}/feed_files.parquet"))
+    registry = spark.read.parquet(f"{folder}/feed_registry.parquet")
+    one = route_files(files, registry)
+    pieces = route_files(files, registry, broadcast_rows=1)
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, pieces.collect()))
