@@ -152,3 +152,18 @@ def test_routing_in_pieces_equals_one_broadcast(spark):
     one = route_files(files, registry)
     pieces = route_files(files, registry, broadcast_rows=1)
     assert sorted(map(repr, one.collect())) == sorted(map(repr, pieces.collect()))
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    import datetime as dt
+
+    from tillflow.operators.dedup import merge_newer_wins
+    from tillflow.plans.analytics import sample_per_group
+
+    b = FeedBatch.from_folder(spark, scale_dir("sf0.001"))
+    fact = spark.read.parquet(f"{scale_dir('sf0.001')}/sales_fact.parquet")
+    for df in (b.latest, merge_newer_wins(fact, b.valid, dt.datetime(2026, 2, 1))):
+        assert "partial_min" in _plan(df)
+    q = spark.read.parquet(f"{scale_dir('sf0.001')}/quarantine_log.parquet")
+    plan = _plan(sample_per_group(q, "error_reason", 20, seed=1))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
