@@ -1,7 +1,7 @@
 """Exact deduplication that survives one text on a third of all rows.
 
-Only texts whose digest repeats can have a copy, so only those travel in
-full. They are combined in three steps, each comparing whole texts: within
+Only texts whose digest repeats can have a copy, so only those are set aside
+and compared in full. They are combined in three steps, each comparing whole texts: within
 each map task, then by digest and salt, then the salts' winners across salts.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillflow.llm.common import id_and_text, read
+from tillflow.llm.common import id_and_text, read, settle
 
 
 def text_digest(text: Column) -> Column:
@@ -33,7 +33,7 @@ def find_copies(
         rows.groupBy("digest", F.substring("digest", 1, 2).alias("head")).agg(F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("digest")
     )
-    candidates = rows.join(repeated, "digest")
+    candidates = settle(rows.join(repeated, "digest"))
     salted = candidates.groupBy(
         "digest", "text", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
     ).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
