@@ -47,7 +47,7 @@ def trigrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keep = is_letter.copy()
     keep[1:] |= is_letter[:-1]
     codes = np.where(is_letter, codes, SPACE)[keep].astype(np.int64)
-    codes = np.concatenate([[SPACE], codes, [SPACE]])
+    codes = np.concatenate([[SPACE], codes[:-1] if codes[-1] == SPACE else codes, [SPACE]])
     return np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
 
 

@@ -2,8 +2,8 @@
 
 ``index_words`` turns documents into index segments. A segment is one row and
 holds, for a bounded number of documents, the sorted distinct terms and each
-term's postings: the positions where it stands. Segments can be written as a
-table and searched many times.
+term's postings: the positions where it stands. ``store_index`` keeps the
+segments, so that any number of searches can read them.
 
 ``mark_items`` looks for test items in every segment. For a phrase it takes
 the postings of the rarest term, shifts them by the term's place in the
@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from tillflow.llm.common import id_and_text, read
+from tillflow.llm.common import id_and_text, read, settle
 
 # Letters a-z (either case), digits and every byte of a non-ASCII character make up words.
 WORD_BYTES = bytes(
@@ -147,7 +147,7 @@ def prepare_items(items: list[tuple[str, str]], rare_terms: int) -> list[tuple[s
 def mark_items(
     segments: DataFrame, items: list[tuple[str, str]], window: int = 13, rare_terms: int = 5, within: int = 25
 ) -> DataFrame:
-    """Per indexed row: doc_id, n_words, hits, items and near_items.
+    """Per indexed row: doc_id, segment and place in it, n_words, hits, items and near_items.
 
     ``items`` are pairs of id and text. ``hits`` are the stretches of words
     (start, end) covered by occurrences of ``window`` consecutive words of an
@@ -158,7 +158,7 @@ def mark_items(
     prepared = segments.sparkSession.sparkContext.broadcast(prepare_items(items, rare_terms))
     schema = StructType([
         StructField("doc_id", segments.schema["ids"].dataType.elementType),
-        *StructType.fromDDL("n_words long, hits array<struct<start:int,end:int>>, "
+        *StructType.fromDDL("segment long, place int, n_words long, hits array<struct<start:int,end:int>>, "
                             "items array<string>, near_items array<string>"),
     ])
 
@@ -192,7 +192,7 @@ def mark_items(
                     hits[doc] = list(zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()))
                 docs = range(len(row.ids))
                 yield pd.DataFrame({
-                    "doc_id": pd.Series(list(row.ids)), "n_words": segment.lengths, "hits": hits,
+                    "doc_id": pd.Series(list(row.ids)), "segment": row.segment, "place": docs, "n_words": segment.lengths, "hits": hits,
                     "items": [sorted(exact.get(i, ())) for i in docs],
                     "near_items": [sorted(near.get(i, ())) for i in docs],
                 })
@@ -200,23 +200,51 @@ def mark_items(
     return segments.mapInPandas(run, schema)
 
 
+def store_index(segments: DataFrame) -> DataFrame:
+    """Keep index segments in the shared checkpoint folder and number them, for searches to come."""
+    return settle(segments).withColumn("segment", F.monotonically_increasing_id())
+
+
+def covered_words(hits: Column) -> Column:
+    """How many words lie in at least one of the stretches."""
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(
+        F.array_sort(hits), start,
+        lambda done, h: F.struct(
+            F.greatest(done["end"], h["end"]).alias("end"),
+            (done["n"] + F.greatest(h["end"] - F.greatest(h["start"], done["end"]), F.lit(0))).alias("n"),
+        ),
+        lambda done: done["n"],
+    )
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, max_benchmark_bytes: int = 64_000_000, words_per_hit: int = 20
+    docs: DataFrame, benchmark: DataFrame, part_bytes: int = 32_000_000, words_per_hit: int = 20
 ) -> DataFrame:
     """Per document: doc_id, n_words, n_hit, items, near_items and contaminated.
 
-    ``benchmark`` has item_id and text; it goes to every task, so one beyond
-    ``max_benchmark_bytes`` is refused. A document is contaminated when at
-    least one in ``words_per_hit`` of its words is hit. Null texts have no words; an
-    item with a null id is named by an empty string.
+    ``benchmark`` has item_id and text. Tasks hold it in parts of about
+    ``part_bytes``; one that is larger searches the stored index several times.
+    A document is contaminated when at least one in ``words_per_hit`` of its
+    words is hit. Null texts have no words; an item with a null id is named by
+    an empty string.
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
-    size = items.agg(F.coalesce(F.sum(F.octet_length(items[1])), F.lit(0))).first()[0]
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, over the {max_benchmark_bytes} that tasks may hold")
-    marked = mark_items(index_words(docs), [tuple(r) for r in items.collect()])
-    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
-    return marked.withColumn("n_hit", n_hit).select(
+    segments = store_index(index_words(docs))
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = size // part_bytes + 1
+    marked = None
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        found = mark_items(segments, [tuple(r) for r in rows])
+        marked = found if marked is None else marked.unionByName(found)
+    if parts > 1:
+        lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items", "near_items")]
+        marked = marked.groupBy("segment", "place", "doc_id", "n_words").agg(*lists)
+    sets = {c: F.array_sort(F.array_distinct(c)) for c in ("items", "near_items")}
+    return marked.withColumns(sets | {"n_hit": covered_words(F.col("hits"))}).select(
         "doc_id", "n_words", "n_hit", "items", "near_items",
         ((F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))).alias("contaminated"),
     )
