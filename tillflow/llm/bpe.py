@@ -10,6 +10,8 @@ words that begin alike share that work.
 
 from __future__ import annotations
 
+import gc
+import hashlib
 import json
 import os
 import re
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillflow.llm.common import id_and_text, map_texts, read
 
 WORD_END = "</w>"
+PLAIN = re.compile(r"[!-&(-;=-~]+")
+PLAIN_WORD = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordTokenizer:
@@ -81,13 +85,13 @@ class WordTokenizer:
 
     def last_token(self, path: str, lasts: list[str], end: str = "") -> str:
         """The last token of the encoding of ``path``; ``lasts[i]`` is that of its first i characters."""
-        for n in range(min(len(path), self.longest), 0, -1):
+        for n in range(1, min(len(path), self.longest) + 1):
             token = path[-n:] + end
             if token in self.vocab and (n == len(path) or self.stay_apart(lasts[len(path) - n], token)):
                 return token
         raise ValueError(f"the vocabulary cannot encode {path!r}")
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of distinct words, found in one depth-first walk over their trie."""
         root: dict = {}
         for word in words:
@@ -114,39 +118,51 @@ class WordTokenizer:
                 while at:
                     ids.append(self.vocab[lasts[at]])
                     at -= len(lasts[at])
-                found[word] = ids[::-1]
+                found[word] = array("I", reversed(ids)).tobytes()
         return found
 
     def split(self, chunk: str) -> list[str]:
-        """The words and special tokens of a stretch without blanks, as the vocabulary spells them."""
+        """The words and special tokens of a stretch without blanks, as the vocabulary spells them.
+
+        Printable ASCII without an apostrophe or ``<`` needs none of the library's rules but lower case.
+        """
+        if PLAIN.fullmatch(chunk):
+            return PLAIN_WORD.findall(chunk.lower())
         parts = self.specials.split(chunk) if self.specials else [chunk]
         found = []
         for i, part in enumerate(parts):
             found += [part] if i % 2 else [w for w, _ in self.cut(self.normalize(part))] if part else []
         return found
 
-    def encode(self, texts: list[str], trie_words: int = 20_000, memory: int = 600_000) -> list[bytes]:
+    def encode(self, texts: list[str], together: int = 500, memory: int = 400_000) -> list[bytes]:
         """The ids of each whole text, as unsigned 32-bit little-endian integers.
 
         Words never span a blank, so texts are cut at blanks and each distinct
-        stretch is encoded once. ``trie_words`` of them at most share a trie;
-        about ``memory`` are remembered for later texts.
+        stretch is encoded once. The new ones of ``together`` texts share a
+        trie; about ``memory`` are remembered for later texts.
         """
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > memory:
-            self.known.clear()
-        self.learn({c for chunks in cut for c in chunks}.difference(self.known), trie_words)
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
-
-    def learn(self, chunks: set[str], trie_words: int) -> None:
-        """Encode new stretches of text and remember them."""
-        ordered = sorted(chunks)
-        for i in range(0, len(ordered), trie_words):
-            split = {c: self.split(c) for c in ordered[i:i + trie_words]}
-            words = {w for ws in split.values() for w in ws}.difference(self.special)
-            ids = self.encode_words(sorted(words)) | {t: [n] for t, n in self.special.items()}
-            for chunk, ws in split.items():
-                self.known[chunk] = array("I", [n for w in ws for n in ids[w]]).tobytes()
+        out = []
+        for i in range(0, len(texts), together):
+            cut = [text.replace("\n", " ").split(" ") for text in texts[i:i + together]]
+            if len(self.known) > memory:
+                self.known.clear()
+            self.learn(set().union(*cut).difference(self.known))
+            out += [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        return out
+
+    def learn(self, chunks: set[str]) -> None:
+        """Encode new stretches of text and remember them; a plain word is a stretch of its own."""
+        split = {c: self.split(c) for c in chunks}
+        words = {w for ws in split.values() for w in ws}.difference(self.special)
+        ids = {w: self.known[w] for w in words if w in self.known and PLAIN.fullmatch(w)}
+        gc.disable()  # a trie is many small objects, and none of them is garbage yet
+        try:
+            new = self.encode_words(words.difference(ids))
+        finally:
+            gc.enable()
+        ids |= new | {t: array("I", [n]).tobytes() for t, n in self.special.items()}
+        self.known |= {w: i for w, i in new.items() if PLAIN.fullmatch(w)}
+        self.known |= {c: b"".join(map(ids.__getitem__, ws)) for c, ws in split.items()}
 
     def decode(self, ids: bytes) -> str:
         """The tokens of a text, joined by spaces; special tokens stay."""
@@ -180,14 +196,23 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode and decode every text; per row doc_id, n_tokens and SHA-256 digests of the ids and the decoded text."""
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    """Encode and decode every text in one pass; per row doc_id, n_tokens and SHA-256 digests of ids and decoded text."""
+
+    def make():
+        tokenizer = WordTokenizer(json.loads(vocabulary))
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+
+        def compute(texts):
+            encoded = tokenizer.encode(texts)
+            return {
+                "n_tokens": [len(ids) // 4 for ids in encoded],
+                "ids_sha256": [digest(ids) for ids in encoded],
+                "decoded_sha256": [digest(tokenizer.decode(ids).encode()) for ids in encoded],
+            }
+
+        return compute
+
+    return map_texts(id_and_text(docs), "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
 
 
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
