@@ -34,6 +34,13 @@ def open_folder(spark, root: str) -> Warehouse:
     return Warehouse(spark, root, base)
 
 
+def print_rows(report) -> None:
+    """Print every row of a report, tab-separated under a header, without holding them all."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*("" if v is None else v for v in row), sep="\t")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     p_stream.add_argument("landing")
     p_report = sub.add_parser("report", help="print a report of the warehouse")
     p_report.add_argument("--warehouse", required=True)
+    p_report.add_argument("--output", help="write the report to this new folder as CSV instead")
     p_report.add_argument("name", choices=sorted(REPORTS))
     args = parser.parse_args(argv)
 
@@ -63,7 +71,11 @@ def main(argv: list[str] | None = None) -> None:
         )
         q.awaitTermination()
     else:
-        REPORTS[args.name](wh).show(1000, truncate=False)
+        report = REPORTS[args.name](wh)
+        if args.output:
+            report.write.option("header", True).csv(args.output)
+        else:
+            print_rows(report)
 
 
 if __name__ == "__main__":

@@ -110,7 +110,7 @@ def check_lines(data_lines: DataFrame, expected_width: Column | None = None) ->
         parse_timestamp("ts_text").alias("ts"),
         parse_integer("quantity_text").alias("quantity"),
         parse_decimal("price_text").alias("price"),
-        is_positive_number("price_text").alias("positive"),
+        F.when(parse_decimal("price_text").isNotNull(), is_positive_number("price_text")).alias("positive"),
     )
     rules = _rules(F.col("width_expected_"))
     reason = F.when(rules[0][1], rules[0][0])

@@ -56,34 +56,37 @@ def top_skus_by_units(fact: DataFrame, k: int = 10) -> DataFrame:
 def sample_per_group(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Up to ``n`` rows per ``key`` drawn uniformly without replacement.
 
-    Each row gets a seeded random key and the ``n`` smallest keys per group
-    are kept; Spark applies the limit per group on the map side before the
+    Each row's key is a hash of its content, the seed and its number among
+    equal rows, so the sample does not depend on how files are split. The
+    ``n`` smallest keys per group are kept; Spark applies the limit per group on the map side before the
     shuffle, so a large group sends at most ``n`` rows per task.
     """
     w = Window.partitionBy(key).orderBy("_r")
     return (
-        df.withColumn("_r", F.rand(seed))
+        df.withColumn("_copy", F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0))))
+        .withColumn("_r", F.xxhash64(F.lit(seed), "_copy", *df.columns))
         .withColumn("_n", F.row_number().over(w))
         .filter(F.col("_n") <= n)
-        .drop("_r", "_n")
+        .drop("_r", "_n", "_copy")
     )
 
 
 def revenue_anomalies(
-    fact: DataFrame, history: int = 28, min_history: int = 7, threshold: float = 3.0
+    fact: DataFrame, threshold: float = 3.0
 ) -> DataFrame:
-    """Store-days whose revenue departs from the store's own recent history.
+    """Store-days whose revenue departs from the store's own history.
 
     The model of a store-day is the mean and standard deviation of the
-    store's revenue over its previous ``history`` trading days (at least
-    ``min_history``). A day is flagged when its revenue is more than
+    store's revenue over all its earlier trading days; ``history_days`` tells
+    how many there are, and a day with fewer than two has no score. A day is
+    flagged when its revenue is more than
     ``threshold`` standard deviations away, or when the history is flat and
     the day differs from it.
     """
     daily = fact.groupBy("store_id", "business_date").agg(
         F.sum(line_revenue()).cast(REVENUE_TYPE).alias("revenue")
     )
-    w = Window.partitionBy("store_id").orderBy("business_date").rowsBetween(-history, -1)
+    w = Window.partitionBy("store_id").orderBy("business_date").rowsBetween(Window.unboundedPreceding, -1)
     rev = F.col("revenue").cast("double")
     scored = daily.select(
         "store_id",
@@ -94,7 +97,6 @@ def revenue_anomalies(
         F.count(rev).over(w).alias("history_days"),
     )
     z = (F.col("revenue").cast("double") - F.col("expected_revenue")) / F.col("_sd")
-    enough = F.col("history_days") >= min_history
     flat_break = (F.col("_sd") == 0) & (F.col("revenue").cast("double") != F.col("expected_revenue"))
     return scored.select(
         "store_id",
@@ -103,19 +105,20 @@ def revenue_anomalies(
         F.round("expected_revenue", 2).alias("expected_revenue"),
         F.when(F.col("_sd") > 0, F.round(z, 3)).alias("z_score"),
         "history_days",
-        (enough & (F.coalesce(F.abs(z) > threshold, F.lit(False)) | flat_break)).alias("is_anomaly"),
+        (F.coalesce(F.abs(z) > threshold, F.lit(False)) | F.coalesce(flat_break, F.lit(False))).alias("is_anomaly"),
     )
 
 
-def price_outliers(valid: DataFrame, fence: float = 3.0, min_lines: int = 20) -> DataFrame:
+def price_outliers(valid: DataFrame, fence: int = 3) -> DataFrame:
     """Valid lines whose unit price lies outside their SKU's interquartile fences.
 
     Fences are ``q1 - fence*IQR`` and ``q3 + fence*IQR`` of the SKU's prices
-    over all valid lines; SKUs with fewer than ``min_lines`` lines are not
-    scored.
+    over all valid lines; ``sku_lines`` tells how many lines they rest on.
     """
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    stats = valid.groupBy("sku").agg(F.count(F.lit(1)).alias("sku_lines"), q.alias("q")).select(
+    # Grouped by one more column than the join needs, the figures are dealt out
+    # again for the join, and Spark can then split a frequent SKU's lines.
+    stats = valid.groupBy("sku", F.length("sku").alias("_length")).agg(F.count(F.lit(1)).alias("sku_lines"), q.alias("q")).select(
         "sku",
         "sku_lines",
         F.col("q")[0].alias("q1"),
@@ -123,12 +126,12 @@ def price_outliers(valid: DataFrame, fence: float = 3.0, min_lines: int = 20) ->
         F.col("q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
-    stats = stats.filter(F.col("sku_lines") >= min_lines).select(
+    stats = stats.select(
         "sku",
         "sku_lines",
         "sku_median",
-        (F.col("q1") - F.lit(fence) * iqr).alias("low_fence"),
-        (F.col("q3") + F.lit(fence) * iqr).alias("high_fence"),
+        (F.col("q1") - F.lit(fence).cast("decimal(3,0)") * iqr).alias("low_fence"),
+        (F.col("q3") + F.lit(fence).cast("decimal(3,0)") * iqr).alias("high_fence"),
     )
     joined = valid.join(stats, "sku")
     out = (F.col("price") < F.col("low_fence")) | (F.col("price") > F.col("high_fence"))
@@ -144,6 +147,7 @@ def price_outliers(valid: DataFrame, fence: float = 3.0, min_lines: int = 20) ->
         F.when(F.col("price") > F.col("high_fence"), F.lit("HIGH")).otherwise(F.lit("LOW")).alias(
             "direction"
         ),
+        "sku_lines",
     )
 
 

@@ -117,6 +117,7 @@ typed AS (
     CASE WHEN regexp_full_match(trim(price_text, ' '), '{_DEC_RE}')
          THEN TRY_CAST(trim(price_text, ' ') AS DECIMAL(10,2)) END AS price,
     CASE WHEN regexp_full_match(trim(price_text, ' '), '{_DEC_RE}')
+              AND TRY_CAST(trim(price_text, ' ') AS DECIMAL(10,2)) IS NOT NULL
          THEN NOT starts_with(trim(price_text, ' '), '-')
               AND regexp_matches(regexp_extract(trim(price_text, ' '), '^[+-]?([0-9.]*)', 1), '[1-9]')
          END AS positive

@@ -236,7 +236,7 @@ def setup_tables(wh_root: str, spark: SparkSession, existing: dict[str, DataFram
 def setup_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every warehouse table's columns and row count after setup (run twice)."""
     existing = {
-        name: read_table(spark, folder, name, schema)
+        name: read_table(spark, folder, name, schema, optional=True)
         for name, schema in WAREHOUSE_TABLES.items()
         if name != "staged_lines"
     }

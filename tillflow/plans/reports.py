@@ -18,7 +18,7 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, distinct transactions and units per store per business date."""
-    return reports.store_daily_summary(_fact(spark, folder))
+    return reports.store_daily_summary(_fact(spark, folder), unique_ids=True)
 
 
 def daily_revenue_totals_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,9 +32,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillflow.operators import counts, dedup, files, quality, staging
+from tillflow.sources.tables import read_or_empty
 from tillflow.schemas import (
     BASE_DATE,
     FACT_COLUMNS,
@@ -115,12 +117,8 @@ class Warehouse:
         commits (one writer at a time), and updates the list when it does.
         """
         if self._commits is None:
-            try:
-                rows = self.spark.read.parquet(self.path("commits")).select(
-                    "batch_id", "fact_version"
-                ).collect()
-            except AnalysisException:
-                rows = []
+            schema = StructType.fromDDL("fact_version long, committed_at timestamp, batch_id int")
+            rows = read_or_empty(self.spark, self.path("commits"), schema).collect()
             self._commits = sorted((int(r.batch_id), int(r.fact_version)) for r in rows)
         return list(self._commits)
 
@@ -132,8 +130,10 @@ class Warehouse:
         return [b for b, v in self.commits() if v == b]
 
     def next_batch(self) -> int:
-        done = self.committed()
-        return (max(done) + 1) if done else 1
+        """The number of the next run: one above every run that committed or only started."""
+        schema = StructType.fromDDL("phase string, batch_id int")
+        started = read_or_empty(self.spark, self.path("ledger"), schema).agg(F.max("batch_id")).first()[0]
+        return max([started or 0, *self.committed()]) + 1
 
     def write(self, df: DataFrame, table: str, batch: int, partition_by=None) -> None:
         """Write one run's part of a table (replacing leftovers of a stopped run)."""
@@ -179,10 +179,16 @@ class Warehouse:
             return empty(self.spark, RUN_COUNTS)
 
     def staged_lines(self) -> DataFrame:
-        """Each file's staged lines from the last committed run that staged it."""
+        """Each file's staged lines from the last committed run that staged it, be it without lines."""
         batches = self.committed()
         staged = self._read_batches("staging", STAGED_LINES, batches)
-        latest = staged.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+        if not batches:
+            return staged
+        files_schema = StructType.fromDDL("file_path string, header_ok boolean, batch_id int")
+        latest = (
+            self._read_batches("files_status", files_schema, batches).where("header_ok")
+            .groupBy(F.col("file_path").alias("source_file")).agg(F.max("batch_id").alias("batch_id"))
+        )
         return staged.join(latest, ["source_file", "batch_id"], "left_semi").select(
             *STAGED_LINES.fieldNames()
         )

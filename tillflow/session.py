@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="tillflow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -71,7 +71,8 @@ def lines_of(spark: SparkSession):
 def landing_manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of manifest rows for files arriving in ``folder``."""
     reader: DataStreamReader = spark.readStream.format("binaryFile")
-    files = reader.load(folder).select("path", "length", "modificationTime")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.schema(schema).load(folder).select("path", "length", "modificationTime")
     path = F.regexp_replace("path", r"^file:(//)?", "")
     return files.select(
         path.alias("file_path"),

@@ -14,14 +14,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None, optional: bool = False
 ) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; with a schema, a missing table reads as empty."""
+    """Read ``<folder>/<name>.parquet`` as ``schema``; an ``optional`` table that is missing reads as empty."""
     utc_session(spark)
     try:
         df = spark.read.parquet(table_path(folder, name))
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if not optional or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     if schema is not None:
@@ -33,5 +33,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read a Parquet dataset at ``path``; a missing one reads as empty with ``schema``."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
