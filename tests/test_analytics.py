@@ -118,8 +118,6 @@ def test_price_outliers_against_brute_force(spark):
         by_sku.setdefault(r.sku, []).append(r)
     expected = set()
     for sku, rs in by_sku.items():
-        if len(rs) < 20:
-            continue
         prices = sorted(float(r.price) for r in rs)
         q = lambda p: prices[max(0, min(len(prices) - 1, int(-(-p * len(prices) // 1)) - 1))]
         q1, q3 = q(0.25), q(0.75)
