@@ -4,13 +4,15 @@ Texts with equal shingle sets are one class. Classes that agree in a band of
 their one-permutation sketch share a bucket. A bucket does not link all its
 pairs: its hubs, the members that meet the most others over all buckets, are
 compared with every member, so the number of pairs follows the number of
-rows. Comparisons use the full shingle sets, and linked classes form groups.
+rows. Most members then belong to one group, whose pairs need no comparison;
+the few strays of a bucket are compared with its members of other groups, so
+that no link is missed. Comparisons use the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillflow.llm.common import id_and_text, map_texts, read, settle
 from tillflow.llm.components import connected_components
@@ -18,6 +20,10 @@ from tillflow.llm.shingles import OnePermutationSketch, Shingler
 
 HUBS = 2
 SMALL_BUCKET = 8
+# Of 32 bands of four, texts that are 80 % alike share about 13; fewer than 3 in one of 80,000 cases.
+SHARED_BUCKETS = 3
+# Shingle sets of up to this size in all are sent to every task instead of being shuffled with each pair.
+BROADCAST_BYTES = 16_000_000
 
 
 def sketch_texts(rows: DataFrame, words: int, bands: int, band_rows: int) -> DataFrame:
@@ -40,14 +46,20 @@ def sketch_texts(rows: DataFrame, words: int, bands: int, band_rows: int) -> Dat
     return map_texts(rows, "n_shingles long, set_a long, set_b long, bands array<long>", make)
 
 
-def candidate_pairs(classes: DataFrame, least_percent: int) -> DataFrame:
-    """Distinct pairs (a < b) of class ids to compare; ``classes`` has doc_id, n_shingles and bands.
-
-    In buckets of up to 8 members all are hubs, in larger ones two are.
-    """
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """bucket, doc_id, n_shingles and the bucket's size, for buckets of two or more; ``classes`` has bands."""
     entries = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = settle(entries.join(sizes, "bucket"))
+    return settle(entries.join(sizes, "bucket"))
+
+
+def can_be_alike(one: str, other: str, least_percent: int) -> Column:
+    """Whether two sets of these sizes can have the similarity asked for."""
+    return 100 * F.least(one, other) >= least_percent * F.greatest(one, other)
+
+
+def star_pairs(members: DataFrame, least_percent: int) -> DataFrame:
+    """Distinct pairs (a < b) of a hub and a member. In buckets of up to 8 all are hubs, in larger ones two are."""
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
     hubs = settle(
@@ -55,14 +67,42 @@ def candidate_pairs(classes: DataFrame, least_percent: int) -> DataFrame:
         .where(F.col("rank") <= SMALL_BUCKET).where((F.col("size") <= SMALL_BUCKET) | (F.col("rank") <= HUBS))
         .select("bucket", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     )
-    smaller, larger = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
     return (
         members.join(hubs, "bucket").where(F.col("doc_id") != F.col("hub"))
-        .where(100 * smaller >= least_percent * larger)
+        .where(can_be_alike("n_shingles", "hub_shingles", least_percent))
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     )
 
 
+def stray_pairs(members: DataFrame, groups: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a < b) of different groups that share at least three of the larger buckets.
+
+    Of two groups in a bucket one at most is its largest, so joining the
+    members outside the largest group with all members meets every such pair.
+    """
+    placed = settle(
+        members.where(F.col("size") > SMALL_BUCKET).join(groups, members["doc_id"] == groups["node"], "left")
+        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
+    )
+    largest = (
+        placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    )
+    strays = settle(
+        placed.join(largest, "bucket").where("group != largest").select(
+            "bucket", "largest", F.col("doc_id").alias("stray"), F.col("n_shingles").alias("stray_shingles"),
+            F.col("group").alias("stray_group"),
+        )
+    )
+    once = (F.col("group") == F.col("largest")) | (F.col("doc_id") < F.col("stray"))
+    return (
+        placed.join(strays, "bucket").where((F.col("group") != F.col("stray_group")) & once)
+        .where(can_be_alike("n_shingles", "stray_shingles", least_percent))
+        .groupBy(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED_BUCKETS).select("a", "b")
+    )
+
+
 def confirm_pairs(pairs: DataFrame, rows: DataFrame, words: int, least_percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of ``least_percent`` or more."""
 
@@ -72,6 +112,8 @@ def confirm_pairs(pairs: DataFrame, rows: DataFrame, words: int, least_percent:
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = settle(map_texts(rows.join(involved, "doc_id"), "shingles array<long>", make))
+    if 8 * (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
     shared = F.size(F.array_intersect("set_of_a", "set_of_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_of_a")), "a")
@@ -101,8 +143,13 @@ def group_near_copies(
         .agg(F.min("doc_id").alias("class_id"))
     )
     ids = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    pairs = settle(candidate_pairs(sketches.join(ids, "doc_id"), least_percent))
+    members = bucket_members(sketches.join(ids, "doc_id"))
+    pairs = settle(star_pairs(members, least_percent))
     groups = connected_components(confirm_pairs(pairs, rows, words, least_percent))
+    pairs = settle(stray_pairs(members, groups, least_percent))
+    if not pairs.isEmpty():
+        links = confirm_pairs(pairs, rows, words, least_percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     found = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"), F.lit(True).alias("any")
     )
