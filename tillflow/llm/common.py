@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillflow.session import checkpoint_root
+from tillflow.session import checkpoint_root, scratch_path
 from tillflow.sources.tables import table_path
 
 
@@ -63,3 +63,14 @@ def settle(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and keep it in the shared checkpoint folder, so a lost executor costs no rerun."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``settle``, as a written table, for loops.
+
+    A checkpoint keeps what the optimizer knows of its columns. In a loop that
+    knowledge doubles with each round, until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

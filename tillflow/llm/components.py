@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tillflow.llm.common import settle
+from tillflow.llm.common import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,16 +13,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round a node takes the smallest label among its neighbours, and
     then the label of its label, until nothing changes.
     """
-    edges = settle(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    edges = store(edges.select("a", "b").union(edges.select("b", "a")).distinct())
     labels = edges.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
     while True:
         near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        lower = settle(
+        lower = store(
             labels.join(near, labels["node"] == near["a"])
             .select("node", F.least("component", "near").alias("next"), F.col("component").alias("old"))
         )
         ends = lower.select(F.col("node").alias("next"), F.col("next").alias("component"))
-        jumped = settle(lower.join(ends, "next").select("node", "component", "old"))
+        jumped = store(lower.join(ends, "next").select("node", "component", "old"))
         labels = jumped.select("node", "component")
         if jumped.where("component != old").isEmpty():
             return labels

@@ -4,13 +4,16 @@ Texts with equal shingle sets are one class. Classes that agree in a band of
 their one-permutation sketch share a bucket. A bucket does not link all its
 pairs: its hubs, the members that meet the most others over all buckets, are
 compared with every member, so the number of pairs follows the number of
-rows. Comparisons use the full shingle sets, and linked classes form groups.
+rows. Most members then belong to one group, whose pairs need no comparison.
+The strays of a bucket are compared with its members of other groups, so that
+no link is missed, save where too few of their shingles occur elsewhere for
+any link. Comparisons use the full shingle sets; linked classes form groups.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tillflow.llm.common import id_and_text, map_texts, read, settle
 from tillflow.llm.components import connected_components
@@ -18,6 +21,8 @@ from tillflow.llm.shingles import OnePermutationSketch, Shingler
 
 HUBS = 2
 SMALL_BUCKET = 8
+# Shingle sets of up to this size in all are sent to every task; larger ones are shuffled to their pairs.
+BROADCAST_BYTES = 16_000_000
 
 
 def sketch_texts(rows: DataFrame, words: int, bands: int, band_rows: int) -> DataFrame:
@@ -40,14 +45,21 @@ def sketch_texts(rows: DataFrame, words: int, bands: int, band_rows: int) -> Dat
     return map_texts(rows, "n_shingles long, set_a long, set_b long, bands array<long>", make)
 
 
-def candidate_pairs(classes: DataFrame, least_percent: int) -> DataFrame:
-    """Distinct pairs (a < b) of class ids to compare; ``classes`` has doc_id, n_shingles and bands.
-
-    In buckets of up to 8 members all are hubs, in larger ones two are.
-    """
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """bucket, doc_id, n_shingles and the bucket's size, for buckets of two or more; ``classes`` has bands."""
     entries = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = settle(entries.join(sizes, "bucket"))
+    return settle(entries.join(sizes, "bucket"))
+
+
+def enough_shared(shared: Column, one: str | Column, other: str | Column, least_percent: int) -> Column:
+    """Whether sets of sizes ``one`` and ``other`` with ``shared`` common shingles are similar enough."""
+    one, other = (F.col(size) if isinstance(size, str) else size for size in (one, other))
+    return 100 * shared >= least_percent * (one + other - shared)
+
+
+def star_pairs(members: DataFrame, least_percent: int) -> DataFrame:
+    """Distinct pairs (a < b) of a hub and a member. In buckets of up to 8 all are hubs, in larger ones two are."""
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
     hubs = settle(
@@ -55,28 +67,73 @@ def candidate_pairs(classes: DataFrame, least_percent: int) -> DataFrame:
         .where(F.col("rank") <= SMALL_BUCKET).where((F.col("size") <= SMALL_BUCKET) | (F.col("rank") <= HUBS))
         .select("bucket", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
     )
-    smaller, larger = F.least("n_shingles", "hub_shingles"), F.greatest("n_shingles", "hub_shingles")
+    smaller = F.least("n_shingles", "hub_shingles")
     return (
         members.join(hubs, "bucket").where(F.col("doc_id") != F.col("hub"))
-        .where(100 * smaller >= least_percent * larger)
+        .where(enough_shared(smaller, "n_shingles", "hub_shingles", least_percent))
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     )
 
 
-def confirm_pairs(pairs: DataFrame, rows: DataFrame, words: int, least_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of ``least_percent`` or more."""
+def split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the larger buckets that hold several groups, with their group and the bucket's largest one."""
+    placed = (
+        members.where(F.col("size") > SMALL_BUCKET).join(groups, members["doc_id"] == groups["node"], "left")
+        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
+    )
+    largest = (
+        placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("bucket", "largest")
+    )
+    return settle(placed.join(largest, "bucket"))
+
+
+def stray_pairs(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Distinct pairs (a < b) of different groups in one bucket that can be similar enough.
+
+    Of two groups in a bucket one at most is its largest, so joining the
+    members outside the largest group with all members meets every such pair.
+    Two sets share no more than either has in common with all other sets.
+    """
+    own = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    )
+    known = placed.join(own, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    known = settle(known.where(enough_shared(F.col("common"), "n_shingles", "common", least_percent)).drop("own"))
+    strays = known.where("group != largest").select(
+        "bucket", F.col("doc_id").alias("stray"), F.col("n_shingles").alias("stray_shingles"),
+        F.col("common").alias("stray_common"), F.col("group").alias("stray_group"),
+    )
+    once = (F.col("group") == F.col("largest")) | (F.col("doc_id") < F.col("stray"))
+    return (
+        known.join(strays, "bucket").where((F.col("group") != F.col("stray_group")) & once)
+        .where(enough_shared(F.least("common", "stray_common"), "n_shingles", "stray_shingles", least_percent))
+        .select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct()
+    )
+
+
+def shingle_sets(ids: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """doc_id and shingles, the full set, of the rows whose doc_id is in ``ids``."""
 
     def make():
         shingler = Shingler(words)
         return lambda texts: {"shingles": [shingler.of(t).astype(np.int64) for t in texts]}
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = settle(map_texts(rows.join(involved, "doc_id"), "shingles array<long>", make))
+    return settle(map_texts(rows.join(ids.distinct(), "doc_id"), "shingles array<long>", make))
+
+
+def confirm_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have a Jaccard similarity of ``least_percent`` or more."""
+    if 8 * (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
     shared = F.size(F.array_intersect("set_of_a", "set_of_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_of_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_of_b")), "b")
-        .where(100 * shared >= least_percent * (F.size("set_of_a") + F.size("set_of_b") - shared))
+        .where(enough_shared(shared, F.size("set_of_a"), F.size("set_of_b"), least_percent))
         .select("a", "b")
     )
 
@@ -101,8 +158,15 @@ def group_near_copies(
         .agg(F.min("doc_id").alias("class_id"))
     )
     ids = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    pairs = settle(candidate_pairs(sketches.join(ids, "doc_id"), least_percent))
-    groups = connected_components(confirm_pairs(pairs, rows, words, least_percent))
+    members = bucket_members(sketches.join(ids, "doc_id"))
+    pairs = settle(star_pairs(members, least_percent))
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), rows, words)
+    groups = connected_components(confirm_pairs(pairs, sets, least_percent))
+    placed = split_buckets(members, groups)
+    if not placed.isEmpty():
+        sets = shingle_sets(placed.select("doc_id"), rows, words)
+        links = confirm_pairs(settle(stray_pairs(placed, sets, least_percent)), sets, least_percent)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     found = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"), F.lit(True).alias("any")
     )
