@@ -135,6 +135,26 @@ def compare_with_stored(fact: DataFrame, latest: DataFrame) -> DataFrame:
     return pair.withColumn("change", change).drop("_stored", "_incoming")
 
 
+def released_sales(fact: DataFrame, valid: DataFrame) -> DataFrame:
+    """The latest row of each id in ``valid``, and what merging it into ``fact`` does.
+
+    ``effect`` is ``INSERTED``, ``REPLACED`` (the stored row is older) or
+    ``KEPT`` (it is not). ``valid`` also holds ``raw_data``, the line's text.
+    Ties on time go to the smallest file, line number (null last) and text.
+    """
+    order = F.struct(
+        F.negative(F.unix_micros("timestamp")).alias("newest"), "source_file",
+        F.col("line_no").isNull().alias("unnumbered"), "line_no", "raw_data",
+    )
+    best = valid.groupBy("transaction_id").agg(F.min_by(F.struct("line_no", *ROW_COLUMNS), order).alias("w"))
+    stored = fact.select("transaction_id", F.col("timestamp").alias("stored_at"))
+    effect = (
+        F.when(F.col("stored_at").isNull(), F.lit("INSERTED"))
+        .when(F.col("stored_at") < F.col("w.timestamp"), F.lit("REPLACED")).otherwise(F.lit("KEPT"))
+    )
+    return best.join(stored, "transaction_id", "left").select("transaction_id", effect.alias("effect"), "w.*")
+
+
 def superseded_lines(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Valid lines that lost deduplication, with where the winner of their id sits."""
     winners = latest.select(

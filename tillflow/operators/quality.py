@@ -181,3 +181,14 @@ def unquarantined_lines(data_lines: DataFrame, quarantine: DataFrame) -> DataFra
     """Data lines with no quarantine record at the same file and line number."""
     marked = quarantine.filter(F.col("line_no").isNotNull()).select(*LINE_KEY)
     return data_lines.join(marked, list(LINE_KEY), "left_anti")
+
+
+def repair_prices(quarantine: DataFrame) -> DataFrame:
+    """Quarantined lines as data lines again, with each letter O in the price read as a zero.
+
+    The price is all that follows the sixth comma. A line with further fields
+    fails its width check whatever they hold.
+    """
+    before = F.substring_index("raw_data", ",", SALES_WIDTH - 1)
+    price = F.substring(F.col("raw_data"), F.length(before) + 1, F.length("raw_data"))
+    return quarantine.withColumn("raw_line", F.concat(before, F.translate(price, "Oo", "00")))

@@ -6,7 +6,7 @@ decimal end to end (price decimal(10,2) x quantity sums to decimal(31,2)).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.schemas import REVENUE_TYPE
@@ -116,3 +116,23 @@ def late_revenue_by_store_day(latest: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_transactions"),
         F.coalesce(F.sum(F.when(~late, line_revenue())), zero).cast(REVENUE_TYPE).alias("on_time_revenue"),
     )
+
+
+def silent_store_periods(fact: DataFrame) -> DataFrame:
+    """Runs of dates, up to the table's last one, on which a store that had sold before sold nothing.
+
+    ``still_silent`` marks a run that lasts to the table's last date. Sales are
+    reduced to one row per store and date before any store's dates are ordered.
+    """
+    last = fact.agg(F.max("business_date")).scalar()
+    later = F.lead("business_date").over(Window.partitionBy("store_id").orderBy("business_date"))
+    days = fact.select("store_id", "business_date").distinct().withColumn(
+        "silent_to", F.coalesce(F.date_sub(later, 1), last)
+    )
+    return days.filter(F.col("silent_to") > F.col("business_date")).select(
+        "store_id",
+        F.date_add("business_date", 1).alias("silent_from"),
+        "silent_to",
+        F.datediff("silent_to", "business_date").alias("n_days"),
+        (F.col("silent_to") == last).alias("still_silent"),
+    )

@@ -185,6 +185,7 @@ def number_data_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "staging"))
     batch = wh.next_batch()
     wh.write(b.data_lines.select("source_file", "line_no", "raw_line"), "staging", batch)
+    wh.write(b.accepted.select("file_path", F.lit(True).alias("header_ok")), "files_status", batch)
     commit(wh, batch, 0, b.run_time)
     return wh.staged_lines()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tillflow.operators import counts, dedup, files, staging
+from tillflow.operators import counts, dedup, files, quality, staging
 from tillflow.plans.feed import FeedBatch, run_clock
 from tillflow.plans.warehouse import (
     BaseState,
@@ -179,6 +179,37 @@ def upsert_newer_wins_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SALES_FACT).parquet(out).select(*SALES_FACT.fieldNames())
 
 
+def release_quarantined_lines(
+    quarantine: DataFrame, fact: DataFrame, run_time: _dt.datetime, root: str
+) -> DataFrame:
+    """Repair quarantined prices, merge the lines that now pass, and report what each did.
+
+    Writes the merged fact table to ``<root>/fact``, the lines that still fail
+    to ``<root>/quarantine`` and the report to ``<root>/released``.
+    """
+    spark = quarantine.sparkSession
+    checked = quality.check_lines(quality.repair_prices(quarantine.withColumnRenamed("error_reason", "first_reason")))
+    valid = quality.normalize_valid_rows(checked, keep=("raw_data",))
+    dedup.released_sales(fact, valid).write.parquet(f"{root}/released")
+    released = spark.read.parquet(f"{root}/released")
+    merged = dedup.merge_newer_wins(fact, released, run_time)
+    merged.write.partitionBy("business_date").parquet(f"{root}/fact")
+    failing = checked.filter(~quality.line_is_valid()).withColumn("error_reason", F.col("first_reason"))
+    failing.select(*QUARANTINE.fieldNames()).write.parquet(f"{root}/quarantine")
+    return released
+
+
+def release_quarantined_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined sales released by reading the letter O in a price as a zero."""
+    released = release_quarantined_lines(
+        read_table(spark, folder, "quarantine_log", QUARANTINE),
+        read_table(spark, folder, "sales_fact", SALES_FACT), run_clock(), scratch_path(spark, "release"),
+    )
+    return released.select(
+        "transaction_id", "effect", "timestamp", "store_id", "sku", "quantity", "price", "source_file"
+    )
+
+
 def plan_outcomes(
     feed_files: DataFrame, feed_lines: DataFrame, registry: DataFrame, ledger: DataFrame
 ) -> DataFrame:

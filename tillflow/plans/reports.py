@@ -50,3 +50,8 @@ def errors_by_file_reason_job(spark: SparkSession, folder: str) -> DataFrame:
 def fact_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows that break the load's own rules."""
     return audit.fact_integrity_check(_fact(spark, folder))
+
+
+def silent_store_periods_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods without sales of stores that had sold before."""
+    return reports.silent_store_periods(_fact(spark, folder))
