@@ -66,11 +66,7 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Like ``settle``, as a written table, for loops.
-
-    A checkpoint keeps what the optimizer knows of its columns. In a loop that
-    knowledge doubles with each round, until planning takes longer than the work.
-    """
+    """Like ``settle``, but as a Parquet table in the shared folder."""
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
