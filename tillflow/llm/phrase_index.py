@@ -120,26 +120,32 @@ class Segment:
         return begins[self.document_of(begins) == self.document_of(begins + len(at) - 1)]
 
     def near(self, at: np.ndarray, counts: np.ndarray, within: int) -> np.ndarray:
-        """Documents in which all given terms stand at most ``within`` words from one posting of the rarest."""
-        first, *rest = np.argsort(counts, kind="stable")
-        middle = self.postings(at[first])
+        """Documents in which all given terms stand at most ``within`` words from one posting of the first."""
+        middle = self.postings(at[0])
         home = self.document_of(middle)
-        low = np.maximum(middle - within, self.ends[home] - self.lengths[home])
-        high = np.minimum(middle + within + 1, self.ends[home])
-        keep = np.ones(len(middle), dtype=bool)
-        for k in rest:
+        low = np.maximum(middle - within, self.ends[home] - self.lengths[home]).astype(np.int32)
+        high = np.minimum(middle + within + 1, self.ends[home]).astype(np.int32)
+        for k in 1 + np.argsort(counts[1:], kind="stable"):
             postings = self.postings(at[k])
-            keep &= np.searchsorted(postings, high) > np.searchsorted(postings, low)
-        return np.unique(home[keep])
+            keep = np.searchsorted(postings, high) > np.searchsorted(postings, low)
+            home, low, high = home[keep], low[keep], high[keep]
+        return np.unique(home)
 
 
-def prepare_items(items: list[tuple[str, str]], rare_terms: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Each item with words: its id, its terms, and the distinct terms that the fewest items share."""
+def prepare_items(
+    items: list[tuple[str, str]], rare_terms: int, within: int
+) -> list[tuple[str, np.ndarray, list[np.ndarray]]]:
+    """Each item with words: its id, its terms, and the rare terms of each of its stretches.
+
+    The stretches cover the item and have up to ``within`` words each. Their
+    rare terms are the distinct ones that the fewest items share, rarest first.
+    """
     codes = TermCodes()
     coded = [(item, terms) for item, text in items if len(terms := codes.of(text))]
     shared = Counter(t for _, terms in coded for t in set(terms.tolist()))
+    rarest = lambda stretch: np.array(sorted(set(stretch.tolist()), key=lambda t: (shared[t], t))[:rare_terms])
     return [
-        (item, terms, np.array(sorted(set(terms.tolist()), key=lambda t: (shared[t], t))[:rare_terms]))
+        (item, terms, [rarest(stretch) for stretch in np.array_split(terms, -(-len(terms) // within))])
         for item, terms in coded
     ]
 
@@ -152,10 +158,11 @@ def mark_items(
     ``items`` are pairs of id and text. ``hits`` are the stretches of words
     (start, end) covered by occurrences of ``window`` consecutive words of an
     item, or of a whole shorter item; ``items`` the sorted ids of the items that
-    occur. ``near_items`` are those whose ``rare_terms`` rarest words all stand
-    within ``within`` words of the very rarest, in any order.
+    occur. ``near_items`` are those with a stretch of up to ``within`` words whose
+    ``rare_terms`` rarest words all stand within ``within`` words of the very
+    rarest, in any order; so a copy of a whole stretch is always found.
     """
-    prepared = segments.sparkSession.sparkContext.broadcast(prepare_items(items, rare_terms))
+    prepared = segments.sparkSession.sparkContext.broadcast(prepare_items(items, rare_terms, within))
     schema = StructType([
         StructField("doc_id", segments.schema["ids"].dataType.elementType),
         *StructType.fromDDL("segment long, place int, n_words long, hits array<struct<start:int,end:int>>, "
@@ -165,11 +172,12 @@ def mark_items(
     def search(segment: Segment) -> tuple[np.ndarray, dict[int, set[str]], dict[int, set[str]]]:
         hit = np.zeros(int(segment.lengths.sum()), dtype=bool)
         exact, near = defaultdict(set), defaultdict(set)
-        for item, terms, rare in prepared.value:
-            at, counts = segment.lookup(rare)
-            if counts.min() > 0:
-                for doc in segment.near(at, counts, within):
-                    near[int(doc)].add(item)
+        for item, terms, stretches in prepared.value:
+            for rare in stretches:
+                at, counts = segment.lookup(rare)
+                if counts.min() > 0:
+                    for doc in segment.near(at, counts, within):
+                        near[int(doc)].add(item)
             at, counts = segment.lookup(terms)
             size = min(window, len(terms))
             for k in np.flatnonzero(np.convolve(counts > 0, np.ones(size, dtype=int), "valid") == size):
