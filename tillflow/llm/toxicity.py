@@ -3,7 +3,7 @@
 A document is a bag of sentences and only the bag carries a label. Every
 sentence gets a probability of being offensive, and the document's is their
 noisy-or: ``1 - product(1 - p_sentence)``. Training on document labels thereby
-finds out which sentences offend, and ``offending_sentences`` lists them.
+finds out which sentences offend, and scoring a document also locates them.
 """
 
 from __future__ import annotations
@@ -53,12 +53,19 @@ class ToxicityModel:
         lowered = text.lower()
         spans = [m.span() for m in SENTENCE.finditer(lowered)] or [(0, 0)]
         sums = [sum(map(self.word_score, set(WORD.findall(lowered, a, b)))) for a, b in spans]
+        if len(lowered) != len(text):  # a capital I with a dot becomes two code points
+            spans = [m.span() for m in SENTENCE.finditer(text)] or [(0, 0)]
         return spans, np.array(sums) + self.bias + self.size_weight * np.log(len(spans))
 
+    def judge(self, text: str, threshold: float) -> tuple[float, list[tuple[int, int, float]]]:
+        """The noisy-or of the sentences' probabilities, and start, end and probability of those from ``threshold`` on."""
+        spans, logits = self.sentence_logits(text)
+        each = np.exp(-np.logaddexp(0, -logits))
+        found = [(*spans[k], float(each[k])) for k in np.flatnonzero(each >= threshold)]
+        return float(-np.expm1(-np.logaddexp(0, logits).sum())), found
+
     def score(self, text: str) -> float:
-        """The noisy-or of the sentences' probabilities."""
-        _, logits = self.sentence_logits(text)
-        return float(-np.expm1(-np.logaddexp(0, logits).sum()))
+        return self.judge(text, 1.0)[0]
 
 
 def choose_features(texts: list[str], labels: np.ndarray, most: int) -> list[str]:
@@ -142,38 +149,35 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_0
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.7,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", sentence_threshold: float = 0.5,
 ) -> DataFrame:
-    """Per row: doc_id, score (0 to 1) and predicted (1 from ``threshold`` on). A null text counts as empty."""
+    """Per row: doc_id, score (0 to 1), sentences and predicted (1 from ``threshold`` on).
+
+    ``sentences`` are those whose own probability reaches ``sentence_threshold``:
+    start, end (code points) and score. A null text counts as empty.
+    """
 
     def make():
-        return lambda texts: {"score": [model.score(t) for t in texts]}
+        def compute(texts):
+            judged = [model.judge(t, sentence_threshold) for t in texts]
+            return {"score": [score for score, _ in judged], "sentences": [found for _, found in judged]}
+        return compute
 
-    scored = map_texts(id_and_text(docs, id_col, text_col), "score double", make)
+    columns = "score double, sentences array<struct<start:int,end:int,score:double>>"
+    scored = map_texts(id_and_text(docs, id_col, text_col), columns, make)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The sentences whose own probability reaches ``threshold``: doc_id, start, end (code points), score."""
-
-    def make():
-        def compute(texts):
-            out = []
-            for text in texts:
-                spans, logits = model.sentence_logits(text)
-                p = 1 / (1 + np.exp(-logits))
-                out.append([(a, b, float(q)) for (a, b), q in zip(spans, p) if q >= threshold])
-            return {"found": out}
-        return compute
-
-    found = map_texts(id_and_text(docs), "found array<struct<start:int,end:int,score:double>>", make)
-    return found.select("doc_id", F.explode("found").alias("s")).select("doc_id", "s.*")
+    """The sentences whose own probability reaches ``threshold``, one per row: doc_id, start, end (code points), score."""
+    found = score_toxicity(docs, model, sentence_threshold=threshold)
+    return found.select("doc_id", F.explode("sentences").alias("s")).select("doc_id", "s.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document, having learned from the labelled rows outside the held-out third."""
+    """Score every document and locate its offending sentences, having learned from the labelled rows outside the held-out third."""
     docs = read(spark, folder, "documents")
     model = train_toxicity(docs, read(spark, folder, "labels"))
     return score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", "predicted"
+        "doc_id", held_out().alias("held_out"), "score", "predicted", "sentences"
     )
