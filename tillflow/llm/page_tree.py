@@ -11,7 +11,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rt rp s samp small "
     "span strike strong sub sup time tt u var".split()
 )
-UNSEEN = frozenset("head title script style template noscript iframe object svg math select datalist".split())
+UNSEEN = frozenset(
+    "head title script style template noscript iframe object svg select datalist annotation annotation-xml".split()
+)
+# Drawings and formulas stand within a line, with all their elements; only there does "/>" close an element.
+FOREIGN = frozenset("svg math".split())
 # A new element of the first kind ends an open one of the second, unless one of the third lies between.
 IMPLIED_ENDS = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
@@ -40,7 +44,7 @@ class PageTree(HTMLParser):
         self.blocks, self.texts = [Block(-1, "page")], []
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.pieces: list[str] = []
-        self.links = self.unseen = 0
+        self.links = self.unseen = self.foreign = 0
         self.feed(html)
         self.close()
         self.flush()
@@ -54,11 +58,12 @@ class PageTree(HTMLParser):
 
     def end(self, place: int) -> None:
         """Close the open elements from ``place`` on."""
-        if any(tag not in INLINE for tag, _ in self.open[place:]):
+        if self.open[-1][1] != self.open[place - 1][1]:
             self.flush()
         for tag, _ in self.open[place:]:
             self.links -= tag == "a"
             self.unseen -= tag in UNSEEN
+            self.foreign -= tag in FOREIGN
         del self.open[place:]
 
     def last_open(self, tags, until=()) -> int:
@@ -75,8 +80,10 @@ class PageTree(HTMLParser):
             if tag == "hr":
                 self.flush()
             return
-        if tag in INLINE:
+        if tag in INLINE or tag in FOREIGN or self.foreign:
             self.links += tag == "a"
+            self.unseen += tag in UNSEEN
+            self.foreign += tag in FOREIGN
             self.open.append((tag, self.open[-1][1]))
             return
         ended, until = IMPLIED_ENDS.get(tag, ("p", "table button"))
@@ -92,6 +99,8 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if self.foreign and tag not in VOID:
+            self.end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if place := self.last_open((tag,)):
