@@ -33,12 +33,15 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def number_slots(rows: DataFrame, shard: str, key: str, blocks: int = 64) -> DataFrame:
     """Add ``slot``: 0, 1, 2... within each shard, in an order that is random with respect to the data.
 
-    Rows are numbered within hashed blocks of a shard and shifted by the sizes
-    of the blocks before, so no task holds a whole shard. Rows with equal keys
-    are numbered in any order.
+    Rows are ordered by a hash and numbered within blocks, which are ranges of
+    that hash, then shifted by the sizes of the blocks before. So no task holds
+    a whole shard, and the slots are the same for any number of blocks. Rows
+    with equal keys are numbered in any order.
     """
-    blocked = rows.withColumn("_block", F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(blocks)))
-    within = Window.partitionBy(shard, "_block").orderBy(F.xxhash64(F.lit("order"), key), key)
+    order = F.xxhash64(F.lit("order"), key)
+    high_bits = F.shiftright(order, 33) + F.lit(1 << 30)
+    blocked = rows.withColumn("_block", F.shiftright(high_bits * F.lit(blocks), 31))
+    within = Window.partitionBy(shard, "_block").orderBy(order, key)
     before = Window.partitionBy(shard).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         blocked.groupBy(shard, "_block").agg(F.count(F.lit(1)).alias("_rows"))
