@@ -5,13 +5,16 @@ their one-permutation sketch share a bucket. A bucket does not link all its
 pairs: its hubs, the members that meet the most others over all buckets, are
 compared with every member, so the number of pairs follows the number of
 rows. Most members then belong to one group, whose pairs need no comparison.
-The strays of a bucket are compared with its members of other groups, so that
-no link is missed, save where too few of their shingles occur elsewhere for
-any link. Comparisons use the full shingle sets; linked classes form groups.
+Members of buckets that still hold several groups are dealt out again by
+longer bands, which only texts that are more alike share, so that each stray
+meets its own kin in a small bucket, where all pairs are compared. Comparisons
+use the full shingle sets; linked classes form groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -21,6 +24,8 @@ from tillflow.llm.shingles import OnePermutationSketch, Shingler
 
 HUBS = 2
 SMALL_BUCKET = 8
+# Bands and rows in a band, one pair of numbers for each time that texts are dealt out.
+LEVELS = ((32, 4), (64, 12))
 # Shingle sets of up to this size in all are sent to every task; larger ones are shuffled to their pairs.
 BROADCAST_BYTES = 16_000_000
 
@@ -46,9 +51,12 @@ def sketch_texts(rows: DataFrame, words: int, bands: int, band_rows: int) -> Dat
 
 
 def bucket_members(classes: DataFrame) -> DataFrame:
-    """bucket, doc_id, n_shingles and the bucket's size, for buckets of two or more; ``classes`` has bands."""
-    entries = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    """bucket, doc_id, n_shingles, group and the bucket's size, for buckets with two groups or more."""
+    entries = classes.select("doc_id", "n_shingles", "group", F.explode("bands").alias("bucket"))
+    sizes = (
+        entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("one"), F.max("group").alias("other"))
+        .where("one != other").select("bucket", "size")
+    )
     return settle(entries.join(sizes, "bucket"))
 
 
@@ -59,17 +67,17 @@ def enough_shared(shared: Column, one: str | Column, other: str | Column, least_
 
 
 def star_pairs(members: DataFrame, least_percent: int) -> DataFrame:
-    """Distinct pairs (a < b) of a hub and a member. In buckets of up to 8 all are hubs, in larger ones two are."""
+    """Distinct pairs (a < b) of a hub and a member of another group. In buckets of up to 8 all are hubs, in larger ones two are."""
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
     hubs = settle(
         members.join(weights, "doc_id").withColumn("rank", F.row_number().over(by_weight))
         .where(F.col("rank") <= SMALL_BUCKET).where((F.col("size") <= SMALL_BUCKET) | (F.col("rank") <= HUBS))
-        .select("bucket", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"))
+        .select("bucket", F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"), F.col("group").alias("hub_group"))
     )
     smaller = F.least("n_shingles", "hub_shingles")
     return (
-        members.join(hubs, "bucket").where(F.col("doc_id") != F.col("hub"))
+        members.join(hubs, "bucket").where(F.col("group") != F.col("hub_group"))
         .where(enough_shared(smaller, "n_shingles", "hub_shingles", least_percent))
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     )
@@ -78,7 +86,7 @@ def star_pairs(members: DataFrame, least_percent: int) -> DataFrame:
 def split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the larger buckets that hold several groups, with their group and the bucket's largest one."""
     placed = (
-        members.where(F.col("size") > SMALL_BUCKET).join(groups, members["doc_id"] == groups["node"], "left")
+        members.where(F.col("size") > SMALL_BUCKET).drop("group").join(groups, members["doc_id"] == groups["node"], "left")
         .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
     )
     largest = (
@@ -92,6 +100,8 @@ def split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 def stray_pairs(placed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Distinct pairs (a < b) of different groups in one bucket that can be similar enough.
 
+    Their number can grow with the square of a bucket's size.
+
     Of two groups in a bucket one at most is its largest, so joining the
     members outside the largest group with all members meets every such pair.
     Two sets share no more than either has in common with all other sets.
@@ -139,8 +149,8 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> Data
 
 
 def group_near_copies(
-    docs: DataFrame, words: int = 5, least_percent: int = 80, bands: int = 32, band_rows: int = 4,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, words: int = 5, least_percent: int = 80, levels: Sequence[tuple[int, int]] = LEVELS,
+    exact: bool = False, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the smallest id of its group) and kept.
 
@@ -148,9 +158,15 @@ def group_near_copies(
     similarity of ``least_percent`` or more; groups are all that links reach.
     Null texts and texts without words are linked with nothing. Rows that
     repeat an id count as one document.
+
+    ``levels`` holds the number of bands and their length for each time that
+    texts are dealt out to buckets. A link can be missed where two texts stay
+    together only in large buckets and neither is a hub there; ``exact``
+    compares all pairs that are left in such buckets, at a cost that can grow
+    with the square of their size.
     """
     rows = id_and_text(docs, id_col, text_col)
-    sketches = settle(sketch_texts(rows, words, bands, band_rows))
+    sketches = settle(sketch_texts(rows, words, *levels[0]))
     # The extra column makes Spark deal the classes out again for the join
     # below, which lets it split a partition with a frequent set.
     classes = settle(
@@ -158,15 +174,24 @@ def group_near_copies(
         .agg(F.min("doc_id").alias("class_id"))
     )
     ids = classes.select(F.col("class_id").alias("doc_id")).distinct()
-    members = bucket_members(sketches.join(ids, "doc_id"))
-    pairs = settle(star_pairs(members, least_percent))
-    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), rows, words)
-    groups = connected_components(confirm_pairs(pairs, sets, least_percent))
-    placed = split_buckets(members, groups)
-    if not placed.isEmpty():
-        sets = shingle_sets(placed.select("doc_id"), rows, words)
-        links = confirm_pairs(settle(stray_pairs(placed, sets, least_percent)), sets, least_percent)
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+    dealt, links = sketches.join(ids, "doc_id").withColumn("group", F.col("doc_id")), None
+    for level in range(len(levels)):
+        members = bucket_members(dealt)
+        pairs = settle(star_pairs(members, least_percent))
+        sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), rows, words)
+        confirmed = confirm_pairs(pairs, sets, least_percent)
+        groups = connected_components(confirmed if links is None else links.union(confirmed))
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        placed = split_buckets(members, groups)
+        if placed.isEmpty():
+            break
+        if level + 1 < len(levels):
+            left = placed.select("doc_id", "group").distinct()
+            dealt = sketch_texts(rows.join(left, "doc_id", "left_semi"), words, *levels[level + 1]).join(left, "doc_id")
+        elif exact:
+            sets = shingle_sets(placed.select("doc_id"), rows, words)
+            confirmed = confirm_pairs(settle(stray_pairs(placed, sets, least_percent)), sets, least_percent)
+            groups = connected_components(links.union(confirmed))
     found = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id"), F.lit(True).alias("any")
     )
