@@ -181,14 +181,17 @@ def group_near_copies(
         sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), rows, words)
         confirmed = confirm_pairs(pairs, sets, least_percent)
         groups = connected_components(confirmed if links is None else links.union(confirmed))
+        last = level + 1 == len(levels)
+        if last and not exact:
+            break
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         placed = split_buckets(members, groups)
         if placed.isEmpty():
             break
-        if level + 1 < len(levels):
+        if not last:
             left = placed.select("doc_id", "group").distinct()
             dealt = sketch_texts(rows.join(left, "doc_id", "left_semi"), words, *levels[level + 1]).join(left, "doc_id")
-        elif exact:
+        else:
             sets = shingle_sets(placed.select("doc_id"), rows, words)
             confirmed = confirm_pairs(settle(stray_pairs(placed, sets, least_percent)), sets, least_percent)
             groups = connected_components(links.union(confirmed))
