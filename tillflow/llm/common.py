@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillflow.session import checkpoint_root, scratch_path
@@ -70,3 +70,27 @@ def store(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``position``, from 0 in the given order within a row's group, and ``n``, the size of the group.
+
+    All rows are sorted together over as many tasks as there are partitions,
+    so no task holds a whole group. Null is a group of its own.
+    """
+    placed = store(
+        rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    ).withColumn("_run", F.shiftright("_id", 33))
+    whole = Window.partitionBy("_group")
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.groupBy(F.col(group).alias("_group"), F.col("_run").alias("_part")).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    ).select(
+        "_group", "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(whole).alias("n"),
+    )
+    same = placed[group].eqNullSafe(runs["_group"]) & (placed["_run"] == runs["_part"])
+    return placed.join(runs, same).withColumn("position", F.col("_id") + F.col("_shift")).drop(
+        "_id", "_run", "_group", "_part", "_shift"
+    )
