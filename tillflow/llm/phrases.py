@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,11 @@ from tillflow.llm.common import read, store
 from tillflow.llm.double_array import DoubleArrayTrie
 
 BREAK, NOTHING = 0, 1
-CHUNK_WORDS = 500_000
+# Words in a row of numbered texts, and rows that a Python worker takes at once.
+CHUNK_WORDS = 250_000
+CHUNKS_AT_ONCE = 8
+# Words that a task remembers before it starts afresh.
+KNOWN_WORDS = 200_000
 # Phrases in one trie; more take further passes over the texts.
 TRIE_PHRASES = 200_000
 TO_BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -72,19 +77,31 @@ def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if size >= CHUNK_WORDS:
                 yield chunk()
                 parts, size = [], 0
-                if len(names) > 1_000_000:
+                if len(names) > KNOWN_WORDS:
                     names.clear()
                     languages.clear()
     if parts:
         yield chunk()
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Send Python workers a few rows at a time, as rows of numbered texts are large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, CHUNKS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def phrase_id(words: Column) -> Column:
     return F.xxhash64(words)
 
 
-def count_longer(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The phrases one word longer than ``phrases`` (id, words) that can be as frequent: id (of all but the last word), next and a."""
+def count_longer(texts: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
+    """The frequent phrases one word longer than ``phrases`` (id, words): id (of all but the last word), next and a."""
     parts = max(1, -(-phrases.count() // TRIE_PHRASES))
     counted = []
     for part in range(parts):
@@ -113,7 +130,8 @@ def count_longer(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     together = counted[0]
     for more in counted[1:]:
         together = together.union(more)
-    return together.groupBy("id", "next").agg(F.sum("a").alias("a"))
+    with few_rows_at_once(texts.sparkSession):
+        return store(together.groupBy("id", "next").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
 def frequent_phrases(rows: DataFrame, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +152,7 @@ def frequent_phrases(rows: DataFrame, least: int, most_words: int) -> tuple[Data
     for _ in range(most_words - 1):
         if longest.isEmpty():
             break
-        longer = count_longer(texts, longest).where(F.col("a") >= least)
+        longer = count_longer(texts, longest, least)
         last = names.select(F.col("words")[0].alias("next"), F.col("phrase").alias("last"))
         grown = F.concat("words", F.array("next"))
         longest = store(longer.join(longest.drop("a"), "id").join(last, "next").select(
