@@ -14,8 +14,10 @@ overlap would make pairs with the square of a common word's neighbours.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,9 +28,10 @@ from tillflow.llm.common import read, store
 from tillflow.llm.double_array import DoubleArrayTrie
 
 BREAK, NOTHING = 0, 1
-# Words in a row of numbered texts, and rows that a Python worker takes at once.
-CHUNK_WORDS = 250_000
-CHUNKS_AT_ONCE = 8
+# Words in a row of numbered texts. Spark reads 4096 rows at once, so they are kept short.
+CHUNK_WORDS = 4_000
+# Rows that a Python worker takes at once, of texts and of numbered texts.
+TEXTS_AT_ONCE, CHUNKS_AT_ONCE = 1_000, 64
 # Words that a task remembers before it starts afresh.
 KNOWN_WORDS = 200_000
 # Phrases in one trie; more take further passes over the texts.
@@ -57,39 +60,43 @@ class Symbols(dict):
 
 
 def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From lang and text to rows of symbols, each with the words that it holds and their counts."""
+    """From lang and text to rows of symbols, with the languages' numbers of words and the names of words new to this task."""
     names: dict[int, tuple[str, str]] = {}
     languages: dict[str, Symbols] = {}
-    parts, size = [], 0
-
-    def chunk() -> pd.DataFrame:
-        symbols = np.concatenate(parts)
-        found, counts = np.unique(symbols[symbols != BREAK], return_counts=True)
-        words = [(s, *names[s], n) for s, n in zip(found.tolist(), counts.tolist())]
-        return pd.DataFrame({"symbols": [symbols], "words": [words]})
-
     for batch in batches:
+        rows, parts, size, sizes, told = [], [], 0, Counter(), len(names)
         for lang, text in zip(batch["lang"], batch["text"]):
             if lang not in languages:
                 languages[lang] = Symbols(lang, names)
             parts.append(languages[lang].of(text))
+            sizes[lang] += int(np.count_nonzero(parts[-1] != BREAK))
             size += len(parts[-1])
             if size >= CHUNK_WORDS:
-                yield chunk()
+                rows.append(np.concatenate(parts))
                 parts, size = [], 0
-                if len(names) > KNOWN_WORDS:
-                    names.clear()
-                    languages.clear()
-    if parts:
-        yield chunk()
+        rows.append(np.concatenate(parts) if parts else np.empty(0, np.int64))
+        new = [(symbol, *name) for symbol, name in islice(names.items(), told, None)]
+        rest = [[] for _ in rows[1:]]
+        yield pd.DataFrame({"symbols": rows, "sizes": [list(sizes.items()), *rest], "names": [new, *rest]})
+        if len(names) > KNOWN_WORDS:
+            names.clear()
+            languages.clear()
+
+
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of the symbols in each batch."""
+    for batch in batches:
+        symbols = np.concatenate(batch["symbols"].tolist())
+        found, counts = np.unique(symbols[symbols != BREAK], return_counts=True)
+        yield pd.DataFrame({"symbol": found, "a": counts})
 
 
 @contextmanager
-def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
-    """Send Python workers a few rows at a time, as rows of numbered texts are large."""
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python workers this many rows at a time, so that their memory is bounded."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, CHUNKS_AT_ONCE)
+    spark.conf.set(setting, rows)
     try:
         yield
     finally:
@@ -113,24 +120,24 @@ def count_longer(texts: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
         # Spark broadcasts the function together with its trie.
         def count(batches: Iterator[pd.DataFrame], trie=trie, ids=own["id"].to_numpy(), whole=parts == 1) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for symbols in batch["symbols"]:
-                    starts = trie.phrases_at(symbols)
-                    after = np.append(symbols[trie.length:], np.full(min(trie.length, len(symbols)), BREAK))
-                    # With all phrases in one trie, the candidate's last words must be one of them too.
-                    follows = np.append(starts[1:], -1) >= 0 if whole else True
-                    at = np.flatnonzero((starts >= 0) & (after != BREAK) & follows)
-                    nexts, code = np.unique(after[at], return_inverse=True)
-                    met, state = np.unique(starts[at] * max(1, len(nexts)) + code, return_inverse=True)
-                    yield pd.DataFrame({
-                        "id": ids[met // max(1, len(nexts))], "next": nexts[met % max(1, len(nexts))],
-                        "a": np.bincount(state, minlength=len(met)),
-                    })
+                symbols = np.concatenate(batch["symbols"].tolist())
+                starts = trie.phrases_at(symbols)
+                after = np.append(symbols[trie.length:], np.full(min(trie.length, len(symbols)), BREAK))
+                # With all phrases in one trie, the candidate's last words must be one of them too.
+                follows = np.append(starts[1:], -1) >= 0 if whole else True
+                at = np.flatnonzero((starts >= 0) & (after != BREAK) & follows)
+                nexts, code = np.unique(after[at], return_inverse=True)
+                met, state = np.unique(starts[at] * max(1, len(nexts)) + code, return_inverse=True)
+                yield pd.DataFrame({
+                    "id": ids[met // max(1, len(nexts))], "next": nexts[met % max(1, len(nexts))],
+                    "a": np.bincount(state, minlength=len(met)),
+                })
 
         counted.append(texts.select("symbols").mapInPandas(count, "id long, next long, a long"))
     together = counted[0]
     for more in counted[1:]:
         together = together.union(more)
-    with few_rows_at_once(texts.sparkSession):
+    with rows_at_once(texts.sparkSession, CHUNKS_AT_ONCE):
         return store(together.groupBy("id", "next").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
@@ -139,15 +146,21 @@ def frequent_phrases(rows: DataFrame, least: int, most_words: int) -> tuple[Data
 
     ``rows`` has lang and text. Phrases: lang, id, words (symbols), phrase and a, the count.
     """
-    texts = store(rows.select("lang", "text").mapInPandas(
-        number_words, "symbols array<long>, words array<struct<symbol: long, lang: string, word: string, n: long>>"
-    ))
-    words = store(texts.select(F.explode("words").alias("w")).groupBy("w.symbol", "w.lang", "w.word").agg(F.sum("w.n").alias("a")))
-    sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    spark = rows.sparkSession
+    with rows_at_once(spark, TEXTS_AT_ONCE):
+        texts = store(rows.select("lang", "text").mapInPandas(number_words, (
+            "symbols array<long>, sizes array<struct<lang: string, n: long>>,"
+            "names array<struct<symbol: long, lang: string, word: string>>"
+        )))
+    with rows_at_once(spark, CHUNKS_AT_ONCE):
+        counts = store(
+            texts.select("symbols").mapInPandas(count_words, "symbol long, a long").groupBy("symbol").agg(F.sum("a").alias("a"))
+            .where(F.col("a") >= least)
+        )
+    sizes = texts.select(F.explode("sizes").alias("s")).groupBy("s.lang").agg(F.sum("s.n").alias("n"))
+    words = texts.select(F.explode("names").alias("w")).select("w.*").join(counts, "symbol").distinct()
     single = F.array("symbol")
-    longest = store(words.where(F.col("a") >= least).select(
-        "lang", phrase_id(single).alias("id"), single.alias("words"), F.col("word").alias("phrase"), "a"
-    ))
+    longest = store(words.select("lang", phrase_id(single).alias("id"), single.alias("words"), F.col("word").alias("phrase"), "a"))
     found = names = longest
     for _ in range(most_words - 1):
         if longest.isEmpty():
