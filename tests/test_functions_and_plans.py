@@ -22,14 +22,14 @@ from tillflow.plans.feed import FeedBatch
 INTEGERS = {
     "3": 3, "+3": 3, "-1": -1, " 3 ": 3,
     "": None, "3.0": None, "2.5": None, "1e2": None, "1_000": None, "0x1F": None,
-    "2147483648": None, "two": None, "\t3": None,
+    "2147483648": None, "two": None, "\t3": None, "3\r": None, "3\n": None,
 }
 DECIMALS = {
     "1e2": Decimal("100.00"), ".5": Decimal("0.50"), "5.": Decimal("5.00"), "-1": Decimal("-1.00"),
     "0.004": Decimal("0.00"), "1.005": Decimal("1.01"),
     "1.0049999999999999999999": Decimal("1.00"), "99999999.994": Decimal("99999999.99"),
     "": None, "12.O0": None, "NaN": None, "Infinity": None, "1_000.5": None, "1e25": None,
-    "99999999.995": None, "$12.50": None, "n/a": None,
+    "99999999.995": None, "$12.50": None, "n/a": None, "3\r": None,
 }
 TIMESTAMPS = {
     "2026-01-01": dt.datetime(2026, 1, 1),
@@ -41,7 +41,7 @@ TIMESTAMPS = {
     "2026-01-05T10:00:00-05:00": dt.datetime(2026, 1, 5, 15),
     "": None, "2026": None, "10:00:00": None, "01/02/2026": None, "2026-02-30": None,
     "2026-01-01T24:00:00": None, "now": None, "epoch": None, "infinity": None, "never": None,
-    "01/05/2026 10:00": None, "2026-01-01T10:00Z": None,
+    "01/05/2026 10:00": None, "2026-01-01T10:00Z": None, "2026-01-05\r": None,
 }
 
 

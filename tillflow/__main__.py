@@ -1,7 +1,9 @@
 """Command line: load landing folders into a warehouse folder and print reports.
 
+    python -m tillflow setup  --warehouse WH
+    python -m tillflow register --warehouse WH NAME_PATTERN COLUMN,COLUMN,... [--description TEXT]
     python -m tillflow load   --warehouse WH LANDING_DIR [LANDING_DIR ...]
-    python -m tillflow stream --warehouse WH --checkpoint CK LANDING_DIR
+    python -m tillflow stream --warehouse WH --checkpoint CK LANDING_DIR [LANDING_DIR ...]
     python -m tillflow report --warehouse WH {store_daily_summary,daily_revenue_totals,
                                               reconciliation,file_reconciliation,errors_by_reason}
 """
@@ -12,11 +14,10 @@ import argparse
 
 from tillflow.operators import reports
 from tillflow.plans.feed import run_clock
-from tillflow.plans.warehouse import BaseState, Warehouse, load
+from tillflow.plans.warehouse import Warehouse, load
 from tillflow.schemas import FEED_REGISTRY
 from tillflow.session import build_session, utc_session
-from tillflow.sources.landing import landing_manifest_stream, lines_of, list_landing
-from tillflow.sources.tables import read_or_empty
+from tillflow.sources.landing import lines_of, list_landing
 
 REPORTS = {
     "store_daily_summary": lambda wh: reports.store_daily_summary(wh.fact()),
@@ -27,13 +28,6 @@ REPORTS = {
 }
 
 
-def open_folder(spark, root: str) -> Warehouse:
-    """A warehouse folder; feeds come from ``<root>/feed_registry`` when it exists."""
-    registry = read_or_empty(spark, f"{root.rstrip('/')}/feed_registry", FEED_REGISTRY)
-    base = BaseState(registry=None if registry.isEmpty() else registry)
-    return Warehouse(spark, root, base)
-
-
 def print_rows(report) -> None:
     """Print every row of a report, tab-separated under a header, without holding them all."""
     print(*report.columns, sep="\t")
@@ -44,13 +38,19 @@ def print_rows(report) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillflow")
     sub = parser.add_subparsers(dest="command", required=True)
+    sub.add_parser("setup", help="create the tables of a warehouse").add_argument("--warehouse", required=True)
+    p_register = sub.add_parser("register", help="accept files of a further feed from now on")
+    p_register.add_argument("--warehouse", required=True)
+    p_register.add_argument("pattern", help="regular expression for the start of its file names")
+    p_register.add_argument("columns", help="the header its files must have")
+    p_register.add_argument("--description")
     p_load = sub.add_parser("load", help="load new files from landing folders")
     p_load.add_argument("--warehouse", required=True)
     p_load.add_argument("landing", nargs="+")
     p_stream = sub.add_parser("stream", help="load files as they arrive in a landing folder")
     p_stream.add_argument("--warehouse", required=True)
     p_stream.add_argument("--checkpoint", required=True)
-    p_stream.add_argument("landing")
+    p_stream.add_argument("landing", nargs="+")
     p_report = sub.add_parser("report", help="print a report of the warehouse")
     p_report.add_argument("--warehouse", required=True)
     p_report.add_argument("--output", help="write the report to this new folder as CSV instead")
@@ -58,17 +58,18 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = utc_session(build_session())
-    wh = open_folder(spark, args.warehouse)
-    if args.command == "load":
+    wh = Warehouse(spark, args.warehouse)
+    if args.command == "setup":
+        wh.setup()
+    elif args.command == "register":
+        wh.register(spark.createDataFrame([(args.pattern, args.columns, args.description)], FEED_REGISTRY))
+    elif args.command == "load":
         result = load(wh, list_landing(spark, *args.landing), lines_of(spark), run_clock())
         result.outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
     elif args.command == "stream":
-        from tillflow.streaming.folder_stream import stream_folder
+        from tillflow.streaming.folder_stream import watch_landing
 
-        q = stream_folder(
-            wh, landing_manifest_stream(spark, args.landing), lines_of(spark), args.checkpoint,
-            available_now=False,
-        )
+        q = watch_landing(wh, args.landing, args.checkpoint)
         q.awaitTermination()
     else:
         report = REPORTS[args.name](wh)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.text import trim_spaces
 
-# Accepted literal forms, applied to the field trimmed of spaces.
-INT_RE = r"^[+-]?[0-9]+$"
-DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Accepted literal forms, applied to the field trimmed of spaces. ``\z`` is the very end, where ``$`` also
+# stands before a last line end.
+INT_RE = r"^[+-]?[0-9]+\z"
+DEC_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TS_RE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]"
-    r"(:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:[0-9]{2})?)?)?)?$"
+    r"(:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-][0-9]{2}(:[0-9]{2})?)?)?)?\z"
 )
 
 

@@ -136,3 +136,39 @@ def fact_integrity_check(fact: DataFrame) -> DataFrame:
     return fact.select("transaction_id", violation.alias("violation")).filter(
         F.col("violation").isNotNull()
     )
+
+
+def audit_loaded_files(
+    accepted: DataFrame, checked: DataFrame, valid: DataFrame, ledger: DataFrame, run_counts: DataFrame,
+    quarantine: DataFrame, fact: DataFrame,
+) -> DataFrame:
+    """Per file recorded as loaded at its present size: what the warehouse kept of its lines.
+
+    Line counts of the ledger, of the last run-count row and of the file;
+    rejected lines that the quarantine lacks; and ids whose newest valid line
+    the fact table lacks or holds in an older version, with their revenue.
+    """
+    done = ledger.where("status = 'SUCCESS'").select("file_path", "file_size", F.col("row_count").alias("ledger_lines"))
+    loaded = accepted.join(done, ["file_path", "file_size"]).select(F.col("file_path").alias("source_file"), "ledger_lines")
+    counted = run_counts.groupBy("source_file").agg(F.max_by("raw_count", F.struct("run_at", "raw_count")).alias("counted_lines"))
+
+    lines = checked.join(loaded.select("source_file"), "source_file", "left_semi")
+    kept = quarantine.select("source_file", F.col("raw_data").alias("raw_line")).distinct()
+    unkept = lines.where("error_reason IS NOT NULL").join(kept, ["source_file", "raw_line"], "left_anti")
+    newest = F.min(F.struct(
+        F.negative(F.unix_micros("timestamp")).alias("_newest"), "line_no", "timestamp", (F.col("price") * F.col("quantity")).alias("revenue")
+    ))
+    sales = valid.join(loaded.select("source_file"), "source_file", "left_semi").groupBy("source_file", "transaction_id").agg(newest.alias("sale"))
+    stored = fact.select("transaction_id", F.col("timestamp").alias("stored_at"))
+    lost = sales.join(stored, "transaction_id", "left").where("stored_at IS NULL OR stored_at < sale.timestamp")
+
+    per_file = lambda rows, *values: rows.groupBy("source_file").agg(*values)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return (
+        loaded.join(counted, "source_file", "left")
+        .join(per_file(lines, F.count(F.lit(1)).alias("found")), "source_file", "left")
+        .join(per_file(unkept, F.count(F.lit(1)).alias("unkept")), "source_file", "left")
+        .join(per_file(lost, F.count(F.lit(1)).alias("lost"), F.sum("sale.revenue").alias("revenue")), "source_file", "left")
+        .select("source_file", "ledger_lines", "counted_lines", zero("found").alias("found_lines"), zero("unkept").alias("unkept_rejects"),
+                zero("lost").alias("lost_sales"), zero("revenue").cast("decimal(31,2)").alias("lost_revenue"))
+    )

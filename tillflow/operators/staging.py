@@ -19,6 +19,8 @@ from tillflow.functions.text import strip_whitespace
 
 # Physical lines per numbering block.
 BLOCK_LINES = 1 << 16
+# Per-file tables of up to this many rows are sent to every task.
+BROADCAST_FILES = 100_000
 
 
 def number_in_blocks(
@@ -115,6 +117,49 @@ def number_data_lines(
     )
 
 
+def place_data_lines(
+    lines: DataFrame, files: DataFrame, carry: tuple[str, ...] = (), block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """The data lines of ``files``, with their place instead of their number.
+
+    Adds ``block``, ``place`` (rising by one from line to line of a block) and
+    ``file_line``. Once these rows are written, ``number_placed_lines`` gives
+    the numbers, so each line is read and moved once.
+
+    Lines with a ``chunk`` were read in file order, one chunk at a time. They
+    take their places as they pass and are not moved at all. Others are sorted
+    in blocks, where repeated copies of a line collapse to one.
+    """
+    keep = files.select("file_path", *carry)
+    few = keep.count() <= BROADCAST_FILES
+    data = lines.join(F.broadcast(keep) if few else keep, "file_path").where("line_no >= 2").withColumn("raw_line", strip_whitespace("raw_line")).where("raw_line != ''")
+    if few and "chunk" in lines.columns:
+        placed = data.withColumn("block", F.xxhash64("chunk")).withColumn("place", F.monotonically_increasing_id())
+    else:
+        block = F.floor(F.col("line_no") / block_lines)
+        rows = data.drop("chunk").withColumn("block", block).repartition("file_path", "block")
+        same = [c for c in rows.columns if c not in ("file_path", "block", "line_no")]
+        placed = rows.groupBy("file_path", "block", "line_no").agg(*[F.first(c).alias(c) for c in same]).withColumn(
+            "place", F.row_number().over(Window.partitionBy("file_path", "block").orderBy("line_no")).cast("long")
+        )
+    return placed.select(
+        F.col("file_path").alias("source_file"), "block", "place", F.col("line_no").alias("file_line"), "raw_line", *carry
+    )
+
+
+def number_placed_lines(placed: DataFrame) -> DataFrame:
+    """Replace the places of written data lines by ``line_no``, 1, 2, 3... within each file."""
+    before = Window.partitionBy("source_file").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("source_file", "block").agg(
+        F.min("file_line").alias("_at"), F.min("place").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    ).select(
+        "source_file", "block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
+    )
+    return placed.join(blocks, ["source_file", "block"]).withColumn(
+        "line_no", (F.col("place") + F.col("_shift")).cast("int")
+    ).drop("block", "place", "file_line", "_shift")
+
+
 def file_line_totals(data_lines: DataFrame) -> DataFrame:
     """Data-line count and whether any line holds invalid UTF-8, per file."""
     return data_lines.groupBy("source_file").agg(

@@ -29,6 +29,7 @@ from tillflow.schemas import (
     FEED_REGISTRY,
     FILE_LEDGER,
     QUARANTINE,
+    RUN_COUNTS,
     SALES_FACT,
 )
 from tillflow.session import scratch_path
@@ -184,7 +185,7 @@ def number_data_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
     wh = Warehouse(spark, scratch_path(spark, "staging"))
     batch = wh.next_batch()
-    wh.write(b.data_lines.select("source_file", "line_no", "raw_line"), "staging", batch)
+    wh.write(staging.place_data_lines(b.lines, b.accepted), "staging", batch)
     wh.write(b.accepted.select("file_path", F.lit(True).alias("header_ok")), "files_status", batch)
     commit(wh, batch, 0, b.run_time)
     return wh.staged_lines()
@@ -354,3 +355,13 @@ def restated_store_days_job(spark: SparkSession, folder: str) -> DataFrame:
     fact = _fact(spark, folder)
     after = dedup.merge_newer_wins(fact, b.latest, b.run_time)
     return audit.restated_store_days(fact, after)
+
+
+def audit_loaded_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file recorded as loaded, checked against what the stored tables hold of it."""
+    b = _batch(spark, folder)
+    table = lambda name, schema: read_table(spark, folder, name, schema)
+    return audit.audit_loaded_files(
+        b.accepted, b.checked, b.valid, table("file_ledger", FILE_LEDGER), table("run_counts", RUN_COUNTS),
+        table("quarantine_log", QUARANTINE), table("sales_fact", SALES_FACT),
+    )

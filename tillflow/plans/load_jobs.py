@@ -12,7 +12,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillflow.operators import counts, dedup, files, quality, staging
 from tillflow.plans.feed import FeedBatch, run_clock
@@ -25,6 +24,7 @@ from tillflow.plans.warehouse import (
     outcomes_of,
     process_staged,
     stage_and_check,
+    withdraw,
 )
 from tillflow.schemas import (
     BASE_DATE,
@@ -112,36 +112,14 @@ def resume_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact().select(*FACT_DATA_COLUMNS)
 
 
-def day_arrival(feed_files: DataFrame, base_date: _dt.date = BASE_DATE) -> DataFrame:
-    """Each file's load round as a sortable number: its file date, undated files last."""
-    dated = files.with_file_date(feed_files.select("file_path", "file_name"), base_date=base_date)
-    day = F.datediff("file_date", F.lit(base_date)).cast("long")
-    return dated.select("file_path", F.coalesce(day, F.lit(2**62)).alias("arrival"))
-
-
 def backfill_by_day(
-    wh: Warehouse,
-    feed_files: DataFrame,
-    feed_lines: DataFrame,
-    run_time: _dt.datetime,
-    *,
-    one_pass: bool = True,
-    base_date: _dt.date = BASE_DATE,
+    wh: Warehouse, feed_files: DataFrame, feed_lines: DataFrame, run_time: _dt.datetime, *, base_date: _dt.date = BASE_DATE
 ) -> None:
-    """Load the files one file date at a time, in date order (undated files last).
-
-    With ``one_pass`` the rounds run as one load whose ties on event time
-    follow the round order, which leaves the same tables as separate loads
-    (each file belongs to exactly one round and gets its own ledger and
-    run-count row) while reading and rewriting the fact table once.
-    """
-    arrival = day_arrival(feed_files, base_date)
-    if one_pass:
-        load(wh, feed_files, feed_lines, run_time, arrival=arrival, base_date=base_date)
-        return
-    rounds = [r.arrival for r in arrival.select("arrival").distinct().orderBy("arrival").collect()]
-    for r in rounds:
-        only = arrival.filter(F.col("arrival") == r)
+    """Load the files one file date at a time, in date order; files without a date come last."""
+    dated = files.with_file_date(files.list_feed_files(feed_files), base_date=base_date).select("file_path", "file_date")
+    days = [r[0] for r in dated.select("file_date").distinct().orderBy(F.asc_nulls_last("file_date")).collect()]
+    for day in days:
+        only = dated.where(F.col("file_date").eqNullSafe(F.lit(day)))
         load(wh, feed_files, feed_lines, run_time, only=only, base_date=base_date)
 
 
@@ -152,6 +130,23 @@ def day_by_day_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact().select(*FACT_DATA_COLUMNS)
 
 
+def withdraw_delivered_files(spark: SparkSession, folder: str, name: str = "sales_day_5.csv") -> DataFrame:
+    """Load all files, take back those called ``name``, and list each sale that goes or gives way to another file's."""
+    wh, ff, fl = open_warehouse(spark, folder, from_empty=True)
+    load(wh, ff, fl, run_clock())
+    sources = ff.where(F.col("file_name") == name).select(F.col("file_path").alias("source_file"))
+    changes = wh.fact_changes(after=withdraw(wh, sources, run_clock()) - 1)
+    revenue = (F.col("price") * F.col("quantity")).cast("decimal(21,2)")
+    before = changes.where("change = 'REMOVED'").select("transaction_id", revenue.alias("revenue_before"))
+    after = changes.where("change = 'ADDED'").select(
+        "transaction_id", revenue.alias("revenue_after"), "store_id", "business_date", "source_file"
+    )
+    change = F.when(F.col("source_file").isNull(), "REMOVED").otherwise("RESTORED")
+    return before.join(after, "transaction_id", "left").select(
+        "transaction_id", change.alias("change"), "revenue_before", "revenue_after", "store_id", "business_date", "source_file"
+    )
+
+
 def process_staged_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file counts of processing every accepted file's staged lines in one pass."""
     wh, ff, fl = open_warehouse(spark, folder)
@@ -163,9 +158,8 @@ def process_staged_lines_job(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", "width_expected", "file_date", F.lit(0).cast("long").alias("arrival")
     )
     wh.write(stage_and_check(fl, accepted), "staging", batch)
-    staged = spark.read.parquet(wh.path("staging", batch))
-    version = process_staged(wh, batch, staged, accepted.select("file_path"), run_time)
-    commit(wh, batch, version, run_time)
+    version, days = process_staged(wh, batch, wh.staged(batch), accepted.select("file_path"), run_time)
+    commit(wh, batch, version, run_time, days)
     return wh.run_counts_of(batch).select("source_file", *counts.COUNT_COLUMNS)
 
 
@@ -239,38 +233,24 @@ def file_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def setup_tables(wh_root: str, spark: SparkSession, existing: dict[str, DataFrame]) -> DataFrame:
-    """Create each missing warehouse table empty; report every table's columns and rows.
-
-    ``existing`` maps table names to tables that already exist; they are
-    left as they are. Missing tables are written empty with their declared
-    schema under ``wh_root``; a table already written there is kept.
-    """
+def setup_tables(wh: Warehouse) -> DataFrame:
+    """Create the missing tables of a warehouse and report every table's columns and rows."""
+    wh.setup()
+    tables = {
+        "feed_registry": wh.registry(), "file_ledger": wh.ledger(), "staged_lines": wh.staged_lines(),
+        "sales_fact": wh.fact(), "quarantine_log": wh.quarantine(), "run_counts": wh.run_counts(),
+    }
     rows = []
     for name, schema in WAREHOUSE_TABLES.items():
-        if name in existing:
-            n = existing[name].count()
-        else:
-            path = f"{wh_root.rstrip('/')}/{name}"
-            try:
-                n = spark.read.schema(schema).parquet(path).count()
-            except AnalysisException:
-                spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-                n = spark.read.schema(schema).parquet(path).count()
-        for pos, f in enumerate(schema.fields, start=1):
-            rows.append((name, f.name, pos, f.dataType.simpleString(), n))
-    return spark.createDataFrame(
+        n = tables[name].count()
+        rows += [(name, f.name, at, f.dataType.simpleString(), n) for at, f in enumerate(schema.fields, start=1)]
+    return wh.spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string, row_count bigint"
     )
 
 
 def setup_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every warehouse table's columns and row count after setup (run twice)."""
-    existing = {
-        name: read_table(spark, folder, name, schema, optional=True)
-        for name, schema in WAREHOUSE_TABLES.items()
-        if name != "staged_lines"
-    }
-    root = scratch_path(spark, "setup")
-    setup_tables(root, spark, existing)
-    return setup_tables(root, spark, existing)
+    wh, _, _ = open_warehouse(spark, folder)
+    setup_tables(wh)
+    return setup_tables(wh)

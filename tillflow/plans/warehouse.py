@@ -9,8 +9,13 @@ Layout under ``root`` (every table is plain Parquet)::
     quarantine/batch_id=N                 rejected lines of run N
     run_counts/batch_id=N                 per-file counts of run N
     files_status/batch_id=N               each attempted file's outcome in run N
-    fact/batch_id=N/business_date=D       the whole fact table after run N
-    commits/batch_id=N                    one row, written last
+    winners/batch_id=N                    the latest row of each id that run N sent
+    fact_changes/batch_id=N/change=C      rows that run N ADDED to the fact table or
+                                          REMOVED from it
+    fact/batch_id=N/business_date=D       all sales of day D after run N, for the days
+                                          that run N changed
+    withdrawn/batch_id=N                  files that run N took back
+    commits/batch_id=N                    one row, written last, which names those days
 
 A run writes ``PROCESSING`` events first, then all outputs, then its final
 ``SUCCESS``/``FAILED`` events, and last its commit row. Readers take only
@@ -19,6 +24,10 @@ a run stopped at any point leaves nothing visible but those start events;
 the next run reuses its number, overwrites its leftovers and retries its
 files. There is one writer at a time.
 
+The fact table is the newest folder of each business date, so a run writes
+only the days that it adds sales to or takes replaced sales from. It finds
+the day of a stored sale by reading the ids and times of the fact table.
+
 The state a warehouse starts from (ledger, fact, quarantine, run counts)
 may be given as DataFrames; the folder then only holds what runs add.
 """
@@ -26,19 +35,22 @@ may be given as DataFrames; the folder then only holds what runs add.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillflow.operators import counts, dedup, files, quality, staging
-from tillflow.sources.tables import read_or_empty
+from tillflow.sources.tables import read_or_empty, table_exists
 from tillflow.schemas import (
     BASE_DATE,
+    COMMITS,
+    FACT_CHANGES,
     FACT_COLUMNS,
     FAILED,
     FEED_REGISTRY,
@@ -53,6 +65,7 @@ from tillflow.schemas import (
     SALES_PATTERN,
     STAGED_LINES,
     SUCCESS,
+    WITHDRAWN,
 )
 
 # Steps after which a run can be told to stop, in the order they happen.
@@ -92,7 +105,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base or BaseState()
-        self._commits: list[tuple[int, int]] | None = None
+        self._commits: list[Row] | None = None
 
     # ---- paths and commits ------------------------------------------------
 
@@ -101,6 +114,8 @@ class Warehouse:
         return p if batch is None else f"{p}/batch_id={batch}"
 
     def _read_batches(self, table: str, schema, batches: list[int]) -> DataFrame:
+        if "batch_id" not in schema.fieldNames():
+            schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
         if not batches:
             return empty(self.spark, schema)
         paths = [self.path(table, b) for b in batches]
@@ -110,17 +125,20 @@ class Warehouse:
             .parquet(*paths)
         )
 
-    def commits(self) -> list[tuple[int, int]]:
-        """(batch id, fact version) of every committed run, in batch order.
+    def _committed_rows(self) -> list[Row]:
+        """The commit row of every finished run, in order.
 
         Read once and remembered; this warehouse object writes the only new
         commits (one writer at a time), and updates the list when it does.
         """
         if self._commits is None:
-            schema = StructType.fromDDL("fact_version long, committed_at timestamp, batch_id int")
-            rows = read_or_empty(self.spark, self.path("commits"), schema).collect()
-            self._commits = sorted((int(r.batch_id), int(r.fact_version)) for r in rows)
-        return list(self._commits)
+            rows = read_or_empty(self.spark, self.path("commits"), COMMITS).collect()
+            self._commits = sorted(rows, key=lambda r: r.batch_id)
+        return self._commits
+
+    def commits(self) -> list[tuple[int, int]]:
+        """(batch id, fact version) of every committed run, in batch order."""
+        return [(r.batch_id, r.fact_version) for r in self._committed_rows()]
 
     def committed(self) -> list[int]:
         return [b for b, _ in self.commits()]
@@ -146,29 +164,90 @@ class Warehouse:
     # ---- current tables ----------------------------------------------------
 
     def registry(self) -> DataFrame:
-        return self.base.registry if self.base.registry is not None else default_registry(self.spark)
-
-    def fact(self) -> DataFrame:
-        """The fact table as of the last committed run."""
-        commits = self.commits()
-        if commits:
-            version = commits[-1][1]
-            if version > 0:
-                return self.spark.read.schema(SALES_FACT).parquet(self.path("fact", version)).select(
-                    *FACT_COLUMNS
-                )
-        return self.base.fact if self.base.fact is not None else empty(self.spark, SALES_FACT)
+        """The feeds that loads take: those the warehouse started with and those registered since."""
+        stored = read_or_empty(self.spark, self.path("feed_registry"), FEED_REGISTRY)
+        if self.base.registry is not None:
+            return self.base.registry.select(*FEED_REGISTRY.fieldNames()).unionByName(stored)
+        return default_registry(self.spark) if stored.isEmpty() else stored
+
+    def register(self, feeds: DataFrame) -> None:
+        """Store further feeds (``pattern, expected_cols, description``) for all later loads.
+
+        A pattern that is registered already stays as it is.
+        """
+        self.setup()
+        known = self.registry()
+        new = files.register_feeds(known, feeds).join(known.select("pattern"), "pattern", "left_anti")
+        new.select(*FEED_REGISTRY.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("feed_registry"))
+
+    def setup(self) -> None:
+        """Create the tables that loads fill where they are missing; safe to repeat."""
+        feeds = empty(self.spark, FEED_REGISTRY) if self.base.registry is not None else default_registry(self.spark)
+        tables = {"feed_registry": feeds} | {
+            f"{name}/batch_id=0": empty(self.spark, schema) for name, schema in {
+                "ledger": FILE_LEDGER, "staging": STAGED_LINES, "fact": SALES_FACT, "quarantine": QUARANTINE, "run_counts": RUN_COUNTS,
+            }.items()
+        }
+        for name, rows in tables.items():
+            if not table_exists(self.spark, self.path(name.split("/")[0])):
+                rows.coalesce(1).write.parquet(self.path(name + ("/phase=final" if name.startswith("ledger") else "")))
+
+    def fact_days(self) -> dict[_dt.date, int]:
+        """Each business date that loads have written, with the run that wrote it last."""
+        return {day: r.batch_id for r in self._committed_rows() for day in r.days or ()}
+
+    def fact(self, days: list[_dt.date] | None = None) -> DataFrame:
+        """The fact table as of the last committed run, or only its sales of some business dates."""
+        written, wanted = self.fact_days(), None if days is None else set(days)
+        of_run: dict[int, list[_dt.date]] = {}
+        for day, run in written.items():
+            if wanted is None or day in wanted:
+                of_run.setdefault(run, []).append(day)
+        table = self._read_batches("fact", SALES_FACT, sorted(of_run))
+        if of_run:
+            # Both columns come from folder names, so only the newest folder of each day is read.
+            newest = [(F.col("batch_id") == run) & F.col("business_date").isin(own) for run, own in of_run.items()]
+            table = table.where(reduce(Column.__or__, newest))
+        table = table.select(*FACT_COLUMNS)
+        if self.base.fact is None:
+            return table
+        stored = self.base.fact.select(*FACT_COLUMNS)
+        if days is not None:
+            stored = stored.where(F.col("business_date").isin(days))
+        if written:
+            stored = stored.where(~F.col("business_date").isin(list(written)))
+        return stored.unionByName(table) if of_run else stored
+
+    def fact_changes(self, after: int = 0) -> DataFrame:
+        """Rows that committed runs with a number above ``after`` removed from and added to the fact table.
+
+        Adds ``change`` (``REMOVED`` or ``ADDED``), ``batch_id`` and
+        ``run_started_at``. Applied run by run, removals first, they rebuild it.
+        """
+        runs = [b for b in self.processed() if b > after]
+        changes = self._read_batches("fact_changes", FACT_CHANGES, runs).select(*FACT_COLUMNS, "change", "batch_id")
+        # Read run by run: Spark takes two reads of one folder for the same, even if the second finds more runs.
+        started = self._read_batches("commits", COMMITS, runs).select(
+            "batch_id", F.col("committed_at").alias("run_started_at")
+        )
+        return changes.join(started, "batch_id")
 
     def quarantine(self) -> DataFrame:
-        new = self._read_batches("quarantine", QUARANTINE, self.processed())
+        new = self._not_withdrawn(self._read_batches("quarantine", QUARANTINE, self.processed()))
         new = new.select(*QUARANTINE.fieldNames())
         return new if self.base.quarantine is None else self.base.quarantine.unionByName(new)
 
     def run_counts(self) -> DataFrame:
-        new = self._read_batches("run_counts", RUN_COUNTS, self.processed())
+        new = self._not_withdrawn(self._read_batches("run_counts", RUN_COUNTS, self.processed()))
         new = new.select(*RUN_COUNTS.fieldNames())
         return new if self.base.run_counts is None else self.base.run_counts.unionByName(new)
 
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Rows of files that were not taken back after the run that wrote them."""
+        taken = read_or_empty(self.spark, self.path("withdrawn"), WITHDRAWN).where(F.col("batch_id").isin(self.processed()))
+        last = taken.groupBy("source_file").agg(F.max("batch_id").alias("_until"))
+        return rows.join(last, "source_file", "left").where("_until IS NULL OR batch_id > _until")
+
     def run_counts_of(self, batch: int | None) -> DataFrame:
         """The run-count rows committed run ``batch`` appended (none for other runs)."""
         if batch is None or batch not in self.processed():
@@ -178,18 +257,42 @@ class Warehouse:
         except AnalysisException:
             return empty(self.spark, RUN_COUNTS)
 
+    def staged(self, batch: int) -> DataFrame:
+        """The numbered and checked data lines that run ``batch`` staged."""
+        return staging.number_placed_lines(self.spark.read.parquet(self.path("staging", batch)))
+
+    def successful_loads(self) -> DataFrame:
+        """``source_file`` and ``batch_id`` of every load of a file that succeeded."""
+        schema = StructType.fromDDL("file_path string, ok boolean, batch_id int")
+        return self._read_batches("files_status", schema, self.committed()).where("ok").select(
+            F.col("file_path").alias("source_file"), "batch_id"
+        )
+
+    def loaded_lines(self, last_only: bool = False) -> DataFrame:
+        """The checked data lines of all successful loads, with their ``batch_id``, or of each file's last one."""
+        loads = self.successful_loads()
+        if last_only:
+            loads = loads.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+        runs = self.processed()
+        if not runs:
+            return quality.check_lines(empty(self.spark, STAGED_LINES)).withColumn("batch_id", F.lit(0))
+        paths = [self.path("staging", b) for b in runs]
+        lines = self.spark.read.option("basePath", self.path("staging")).parquet(*paths)
+        return lines.join(loads, ["source_file", "batch_id"], "left_semi").withColumn("line_no", F.col("file_line"))
+
     def staged_lines(self) -> DataFrame:
         """Each file's staged lines from the last committed run that staged it, be it without lines."""
         batches = self.committed()
-        staged = self._read_batches("staging", STAGED_LINES, batches)
         if not batches:
-            return staged
+            return empty(self.spark, STAGED_LINES)
+        schema = StructType.fromDDL("source_file string, block long, place long, file_line int, raw_line string, batch_id int")
+        staged = self._read_batches("staging", schema, batches)
         files_schema = StructType.fromDDL("file_path string, header_ok boolean, batch_id int")
         latest = (
             self._read_batches("files_status", files_schema, batches).where("header_ok")
             .groupBy(F.col("file_path").alias("source_file")).agg(F.max("batch_id").alias("batch_id"))
         )
-        return staged.join(latest, ["source_file", "batch_id"], "left_semi").select(
+        return staging.number_placed_lines(staged.join(latest, ["source_file", "batch_id"], "left_semi")).select(
             *STAGED_LINES.fieldNames()
         )
 
@@ -202,26 +305,26 @@ class Warehouse:
                 (F.col("phase") == "start") | F.col("batch_id").isin(committed)
             ).select(
                 *FILE_LEDGER.fieldNames(),
-                F.col("batch_id").cast("long").alias("_batch"),
-                F.when(F.col("phase") == "start", 1).otherwise(2).alias("_phase"),
+                F.col("batch_id").cast("long").alias("batch_id"),
+                F.when(F.col("phase") == "start", 1).otherwise(2).alias("phase"),
             )
         except AnalysisException:
             ev = None
         base = self.base.ledger
         if base is not None:
             base = base.select(
-                *FILE_LEDGER.fieldNames(), F.lit(0).cast("long").alias("_batch"), F.lit(0).alias("_phase")
+                *FILE_LEDGER.fieldNames(), F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("phase")
             )
         if ev is None:
             return base if base is not None else empty(self.spark, FILE_LEDGER).select(
-                "*", F.lit(0).cast("long").alias("_batch"), F.lit(0).alias("_phase")
+                "*", F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("phase")
             )
         return ev if base is None else base.unionByName(ev)
 
     def ledger(self) -> DataFrame:
         """One current row per file path: latest status, first start time kept."""
         ev = self.ledger_events()
-        order = F.struct("_batch", "_phase", F.coalesce("ingested_at", "started_at"))
+        order = F.struct("batch_id", "phase", F.coalesce("ingested_at", "started_at"))
         current = F.max_by(
             F.struct("file_name", "file_size", "row_count", "status", "error_message", "ingested_at"),
             order,
@@ -263,12 +366,16 @@ def _ledger_events(attempt: DataFrame, run_time: _dt.datetime, final: bool) -> D
 
 
 def _header_failure() -> Column:
-    got = F.concat_ws("', '", F.col("got"))
-    want = F.concat_ws("', '", F.col("expected_columns"))
-    return F.concat(
-        F.lit("bad header: got ['"), F.coalesce(got, F.lit("")),
-        F.lit("'], expected ['"), want, F.lit("']"),
-    )
+    """Names the first column at which a file's header departs from its feed's."""
+    pairs = F.zip_with("got", "expected_columns", lambda got, want: F.struct(got.alias("got"), want.alias("want")))
+    same = F.size(F.filter(pairs, lambda p: p["got"].eqNullSafe(p["want"])))
+    first = F.element_at(F.filter(F.transform(pairs, lambda p, i: F.struct((i + 1).alias("at"), p.alias("p"))),
+                                  lambda x: ~x["p"]["got"].eqNullSafe(x["p"]["want"])), 1)
+    name = lambda c: F.coalesce(F.concat(F.lit("'"), c, F.lit("'")), F.lit("nothing"))
+    return F.when(same < F.size(pairs), F.concat(
+        F.lit("header column "), first["at"].cast("string"), F.lit(" is "), name(first["p"]["got"]),
+        F.lit(" where the feed has "), name(first["p"]["want"]),
+    ))
 
 
 def outcomes_of(
@@ -299,16 +406,15 @@ def outcomes_of(
 
 
 def stage_and_check(feed_lines: DataFrame, files_to_stage: DataFrame) -> DataFrame:
-    """Numbered data lines of ``files_to_stage`` with each line's validation result.
+    """The data lines of ``files_to_stage`` with each line's validation result, to be written to staging.
 
     ``files_to_stage`` holds ``file_path, width_expected, file_date, arrival``.
     Staging keeps the checked form, so later steps read typed columns and
     the stored reason instead of parsing every line again.
     """
-    staged = staging.number_data_lines(
-        feed_lines, files_to_stage, carry=("width_expected", "file_date", "arrival")
+    return quality.check_lines(
+        staging.place_data_lines(feed_lines, files_to_stage, carry=("width_expected", "file_date", "arrival"))
     )
-    return quality.check_lines(staged)
 
 
 def process_staged(
@@ -318,38 +424,106 @@ def process_staged(
     ok_files: DataFrame,
     run_time: _dt.datetime,
     step=lambda name: None,
-) -> int:
+) -> tuple[int, list[_dt.date]]:
     """Quarantine, deduplicate, merge and count the checked staged lines of ``ok_files``.
 
     ``checked`` is staging in checked form (see ``stage_and_check``);
     ``ok_files`` holds the ``file_path`` of the files whose lines count.
-    Writes run ``batch``'s quarantine rows, its new fact version and its run
-    counts, and returns the fact version that is current after it (the
-    previous one when no file has lines to load).
+    Writes run ``batch``'s quarantine rows, the days of the fact table that it
+    changes and its run counts. Returns the number of the last run that
+    processed lines (an earlier one when no file has lines to load) and those days.
     """
     previous = wh.commits()
     version = previous[-1][1] if previous else 0
     if ok_files.isEmpty():
-        return version
+        return version, []
     paths = ok_files.select(F.col("file_path").alias("source_file"))
     lines = checked.join(paths, "source_file", "left_semi")
     valid_line = F.col("error_reason").isNull()
     valid = quality.normalize_valid_rows(lines, keep=("arrival",), valid=valid_line)
-    merged = dedup.merge_newer_wins(wh.fact(), valid, run_time, arrival=F.col("arrival"))
+    latest = dedup.latest_per_transaction(valid, F.col("arrival"))
     run_rows = counts.run_count_rows(counts.file_counts(lines, ok_files), run_time)
     # The three outputs read the same staged lines and none is visible
     # before the commit, so their jobs run side by side.
-    outputs = [
-        (quality.quarantine_rows(lines, run_time, valid=valid_line), "quarantine", None),
-        (clustered_by_day(merged), "fact", "business_date"),
-        (run_rows, "run_counts", None),
-    ]
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(wh.write, df, table, batch, part) for df, table, part in outputs]
-        for f in done:
-            f.result()
-    for _, table, _ in outputs:
+    days, *_ = run_side_by_side(
+        lambda: merge_changed_days(wh, batch, latest, run_time),
+        lambda: wh.write(quality.quarantine_rows(lines, run_time, valid=valid_line), "quarantine", batch),
+        lambda: wh.write(run_rows, "run_counts", batch),
+    )
+    for table in ("quarantine", "fact", "run_counts"):
         step(table)
+    return batch, days
+
+
+def run_side_by_side(*jobs: Callable) -> list:
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [job.result() for job in [pool.submit(job) for job in jobs]]
+
+
+def merge_changed_days(wh: Warehouse, batch: int, latest: DataFrame, run_time: _dt.datetime) -> list[_dt.date]:
+    """Merge one row per id into the fact table, newer wins, and write the days that change, which it returns.
+
+    Stored sales are found on any day by their id; those of other days are
+    neither read in full nor written.
+    """
+    spark = wh.spark
+    wh.write(latest, "winners", batch)
+    latest = spark.read.parquet(wh.path("winners", batch))
+    stored = wh.fact().select("transaction_id", F.col("timestamp").alias("stored_at"), F.col("business_date").alias("stored_day"))
+    met = stored.join(latest.select("transaction_id"), "transaction_id", "left_semi")
+    added = latest.join(met, "transaction_id", "left").where("stored_at IS NULL OR timestamp > stored_at").withColumn(
+        "processed_at", F.lit(run_time).cast("timestamp")
+    ).select(*FACT_COLUMNS, "stored_day")
+    return write_changed_days(wh, batch, added, lambda added: added.where("stored_day IS NOT NULL").select("transaction_id", "stored_day"))
+
+
+def write_changed_days(
+    wh: Warehouse, batch: int, added: DataFrame, gone_for: Callable[[DataFrame], DataFrame]
+) -> list[_dt.date]:
+    """Write the days that change when some sales come and others go, and record both; returns the days.
+
+    ``added`` holds whole sales. ``gone_for`` gives, for the written ``added``,
+    the ids of the sales that go and the ``stored_day`` of each.
+    """
+    spark, changes = wh.spark, wh.path("fact_changes", batch)
+    added.write.mode("overwrite").parquet(f"{changes}/change=ADDED")
+    added = spark.read.parquet(f"{changes}/change=ADDED")
+    gone = gone_for(added)
+    days = [r[0] for r in added.select("business_date").union(gone.select("stored_day")).distinct().collect()]
+    before, ids = wh.fact(days), gone.select("transaction_id")
+    kept = before.join(ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
+    run_side_by_side(
+        lambda: before.join(ids, "transaction_id", "left_semi").select(*FACT_COLUMNS)
+        .write.mode("overwrite").parquet(f"{changes}/change=REMOVED"),
+        lambda: wh.write(clustered_by_day(kept.unionByName(added.select(*FACT_COLUMNS))), "fact", batch, "business_date"),
+    )
+    return days
+
+
+def withdraw(wh: Warehouse, sources: DataFrame, run_time: _dt.datetime) -> int:
+    """Take back files (``source_file``) as if they had never been loaded; returns the run's number.
+
+    Each of their sales gives way to the best one that another loaded file
+    holds for its id, or goes. The files' quarantine and run-count rows are no
+    longer shown. Sales that the warehouse started with are not brought back,
+    since their files' lines were never staged here.
+    """
+    batch = wh.next_batch()
+    wh.write(sources.select("source_file").distinct(), "withdrawn", batch)
+    sources = wh.spark.read.parquet(wh.path("withdrawn", batch))
+    gone = wh.fact().join(sources, "source_file", "left_semi").select("transaction_id", F.col("business_date").alias("stored_day"))
+    staged = wh.loaded_lines()
+    lines = staged.join(sources, "source_file", "left_anti")
+    others = quality.normalize_valid_rows(lines, valid=F.col("error_reason").isNull()).join(gone, "transaction_id", "left_semi")
+    restored = dedup.latest_per_transaction(others).withColumn("processed_at", F.lit(run_time).cast("timestamp"))
+    days = write_changed_days(wh, batch, restored.select(*FACT_COLUMNS), lambda _: gone)
+    nothing = {
+        "quarantine": empty(wh.spark, QUARANTINE), "run_counts": empty(wh.spark, RUN_COUNTS),
+        "staging": staged.drop("batch_id", "line_no").limit(0),
+        "files_status": empty(wh.spark, StructType.fromDDL("file_path string, header_ok boolean, ok boolean")),
+    }
+    run_side_by_side(*(lambda table=table, rows=rows: wh.write(rows, table, batch) for table, rows in nothing.items()))
+    commit(wh, batch, batch, run_time, days)
     return batch
 
 
@@ -357,19 +531,19 @@ def clustered_by_day(fact: DataFrame) -> DataFrame:
     """Lay fact rows out by business date, then store, for a date-partitioned write.
 
     Range partitioning keeps each task to a few adjacent dates (so few files
-    per date) while still splitting a heavy date across tasks by store;
-    sorting within tasks makes every file sorted by store for pruning.
+    per date) while still splitting a heavy date across tasks by store and
+    id; sorting within tasks makes every file sorted by store for pruning.
     """
-    return fact.repartitionByRange("business_date", "store_id").sortWithinPartitions(
+    return fact.repartitionByRange("business_date", "store_id", "transaction_id").sortWithinPartitions(
         "business_date", "store_id"
     )
 
 
-def commit(wh: Warehouse, batch: int, fact_version: int, run_time: _dt.datetime) -> None:
-    """Make run ``batch`` visible: one row, written after everything else."""
-    row = wh.spark.createDataFrame(
-        [(fact_version, run_time)], "fact_version long, committed_at timestamp"
-    )
+def commit(
+    wh: Warehouse, batch: int, fact_version: int, run_time: _dt.datetime, days: Sequence[_dt.date] = ()
+) -> None:
+    """Make run ``batch`` and the ``days`` it wrote visible: one row, written after everything else."""
+    row = wh.spark.createDataFrame([(fact_version, run_time, list(days))], StructType(COMMITS.fields[:3]))
     row.coalesce(1).write.mode("overwrite").parquet(wh.path("commits", batch))
     wh._commits = None
 
@@ -439,7 +613,7 @@ def load(
     step("start")
 
     wh.write(stage_and_check(feed_lines, attempt.filter("header_ok")), "staging", batch)
-    staged = spark.read.parquet(wh.path("staging", batch))
+    staged = wh.staged(batch)
     step("staging")
 
     totals = staging.file_line_totals(staged)
@@ -450,7 +624,8 @@ def load(
     )
     status = status.withColumn(
         "failure",
-        F.when(~F.col("header_ok"), _header_failure()).when(
+        F.when(F.col("got").isNull(), F.lit("the file has no first line or could not be read"))
+        .when(~F.col("header_ok"), _header_failure()).when(
             ~F.col("ok"), F.lit("invalid UTF-8 text in file")
         ),
     )
@@ -458,13 +633,13 @@ def load(
     status = spark.read.parquet(wh.path("files_status", batch))
     ok_files = status.filter("ok").select("file_path")
 
-    version = process_staged(wh, batch, staged, ok_files, run_time, step)
+    version, days = process_staged(wh, batch, staged, ok_files, run_time, step)
 
     _ledger_events(status, run_time, final=True).write.mode("overwrite").parquet(
         f"{wh.path('ledger', batch)}/phase=final"
     )
     step("final")
 
-    commit(wh, batch, version, run_time)
+    commit(wh, batch, version, run_time, days)
     step("commit")
     return LoadResult(batch, outcomes_of(feed_files, routed, status))

@@ -67,6 +67,25 @@ FEED_LINES = _struct(
     ("raw_line", T.StringType()),
 )
 
+# Every delivery of files that are kept in all their versions, and their lines as bytes.
+FILE_ARCHIVE = _struct(
+    ("archive_path", T.StringType()),
+    ("file_path", T.StringType()),
+    ("file_size", T.LongType()),
+    ("delivered_at", T.TimestampType()),
+)
+
+ARCHIVE_LINES = _struct(
+    ("archive_path", T.StringType()),
+    ("line_no", T.IntegerType()),
+    ("raw_line", T.BinaryType()),
+)
+
+LOAD_RUNS = _struct(
+    ("started_at", T.TimestampType()),
+    ("finished_at", T.TimestampType()),
+)
+
 FILE_LEDGER = _struct(
     ("file_path", T.StringType()),
     ("file_name", T.StringType()),
@@ -97,6 +116,18 @@ SALES_FACT = _struct(
     ("source_file", T.StringType()),
 )
 
+# A warehouse's finished runs with the days of the fact table that each wrote, and the rows it changed.
+COMMITS = _struct(
+    ("fact_version", T.LongType()),
+    ("committed_at", T.TimestampType()),
+    ("days", T.ArrayType(T.DateType())),
+    ("batch_id", T.IntegerType()),
+)
+
+WITHDRAWN = _struct(("source_file", T.StringType()), ("batch_id", T.IntegerType()))
+
+FACT_CHANGES = T.StructType([*SALES_FACT.fields, *_struct(("change", T.StringType()), ("batch_id", T.IntegerType())).fields])
+
 QUARANTINE = _struct(
     ("source_file", T.StringType()),
     ("line_no", T.IntegerType()),

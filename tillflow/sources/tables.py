@@ -37,3 +37,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    try:
+        spark.read.schema("any string").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
