@@ -155,19 +155,18 @@ def released_sales(fact: DataFrame, valid: DataFrame) -> DataFrame:
     return best.join(stored, "transaction_id", "left").select("transaction_id", effect.alias("effect"), "w.*")
 
 
-def superseded_lines(valid: DataFrame, latest: DataFrame) -> DataFrame:
+def superseded_lines(valid: DataFrame) -> DataFrame:
     """Valid lines that lost deduplication, with where the winner of their id sits."""
-    winners = latest.select(
-        "transaction_id",
-        F.col("source_file").alias("winner_file"),
-        F.col("line_no").alias("winner_line_no"),
-    )
-    joined = valid.select("source_file", "line_no", "transaction_id").join(
-        winners, "transaction_id"
-    )
-    is_winner = (F.col("source_file") == F.col("winner_file")) & (
-        F.col("line_no") == F.col("winner_line_no")
+    place = F.struct(F.negative(F.unix_micros("timestamp")).alias("newest"), "source_file", "line_no")
+    # Only ids with several lines are joined. Grouped by one more column than the join needs, they are
+    # dealt out again for it, so Spark can split the lines of an id that many tills share.
+    winners = valid.groupBy("transaction_id", F.length("transaction_id").alias("_length")).agg(
+        F.min(place).alias("w"), F.count(F.lit(1)).alias("_lines")
+    ).where("_lines > 1").select(
+        "transaction_id", F.col("w.source_file").alias("winner_file"), F.col("w.line_no").alias("winner_line_no")
     )
+    joined = valid.select("source_file", "line_no", "transaction_id").join(winners, "transaction_id")
+    is_winner = (F.col("source_file") == F.col("winner_file")) & (F.col("line_no") == F.col("winner_line_no"))
     return joined.filter(~is_winner).select(
         "source_file", "line_no", "transaction_id", "winner_file", "winner_line_no"
     )

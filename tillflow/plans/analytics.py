@@ -62,8 +62,10 @@ def sample_per_group(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     shuffle, so a large group sends at most ``n`` rows per task.
     """
     w = Window.partitionBy(key).orderBy("_r")
+    # Equal rows are counted and then numbered, so that no task has to hold them all.
     return (
-        df.withColumn("_copy", F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0))))
+        df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+        .select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
         .withColumn("_r", F.xxhash64(F.lit(seed), "_copy", *df.columns))
         .withColumn("_n", F.row_number().over(w))
         .filter(F.col("_n") <= n)

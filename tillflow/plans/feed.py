@@ -295,7 +295,7 @@ def lateness_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
 def superseded_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines that lost deduplication, with the winner's file and line."""
     b = _batch(spark, folder)
-    return dedup.superseded_lines(b.valid, b.latest)
+    return dedup.superseded_lines(b.valid)
 
 
 def line_fates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,14 +183,14 @@ class Warehouse:
     def setup(self) -> None:
         """Create the tables that loads fill where they are missing; safe to repeat."""
         feeds = empty(self.spark, FEED_REGISTRY) if self.base.registry is not None else default_registry(self.spark)
-        tables = {"feed_registry": feeds} | {
+        tables = {"feed_registry": feeds, "ledger/batch_id=0/phase=final": empty(self.spark, FILE_LEDGER)} | {
             f"{name}/batch_id=0": empty(self.spark, schema) for name, schema in {
-                "ledger": FILE_LEDGER, "staging": STAGED_LINES, "fact": SALES_FACT, "quarantine": QUARANTINE, "run_counts": RUN_COUNTS,
+                "staging": STAGED_LINES, "fact": SALES_FACT, "quarantine": QUARANTINE, "run_counts": RUN_COUNTS,
             }.items()
         }
         for name, rows in tables.items():
-            if not table_exists(self.spark, self.path(name.split("/")[0])):
-                rows.coalesce(1).write.parquet(self.path(name + ("/phase=final" if name.startswith("ledger") else "")))
+            if not table_exists(self.spark, self.path(name)):
+                rows.coalesce(1).write.parquet(self.path(name))
 
     def fact_days(self) -> dict[_dt.date, int]:
         """Each business date that loads have written, with the run that wrote it last."""
