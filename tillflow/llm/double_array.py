@@ -11,7 +11,7 @@ class DoubleArrayTrie:
     """Phrases of equal length, given as rows of symbols.
 
     From state ``s``, code ``c`` leads to ``base[s] + c`` if that slot's
-    ``check`` is ``s``. State 0 leads nowhere. ``row[s]`` is the phrase that
+    ``check`` is ``s``. A base can be below 0; no slot is. State 0 leads nowhere. ``row[s]`` is the phrase that
     ends in state ``s``, or -1.
     """
 
@@ -48,14 +48,15 @@ class DoubleArrayTrie:
 
     @staticmethod
     def _free_base(used: np.ndarray, letters: np.ndarray, lowest: int) -> int:
-        """The smallest base from 0 for which the slots of all ``letters`` are free."""
-        start, span = max(0, lowest - int(letters[0])), int(letters[-1])
+        """The smallest base for which the slots of all ``letters`` are free, the first at ``lowest`` or later."""
+        start = lowest - int(letters[0])
+        if len(letters) == 1:
+            return start
         while True:
-            bases = np.arange(start, start + 256)
-            slots = bases[:, None] + letters
+            slots = np.arange(start, start + 256)[:, None] + letters
             free = ~(used[np.minimum(slots, len(used) - 1)] & (slots < len(used))).any(axis=1)
             if free.any():
-                return int(bases[free.argmax()])
+                return start + int(free.argmax())
             start += 256
 
     def codes_of(self, symbols: np.ndarray) -> np.ndarray:

@@ -17,7 +17,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,7 @@ BREAK, NOTHING = 0, 1
 CHUNK_WORDS = 4_000
 # Rows that a Python worker takes at once, of texts and of numbered texts.
 TEXTS_AT_ONCE, CHUNKS_AT_ONCE = 1_000, 64
-# Words that a task remembers before it starts afresh.
+# Words of a language that a task remembers before it forgets those not met lately.
 KNOWN_WORDS = 200_000
 # Phrases in one trie; more take further passes over the texts.
 TRIE_PHRASES = 200_000
@@ -40,16 +39,29 @@ TO_BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 
 
 class Symbols(dict):
-    """A number for each word of one language; ends of pieces are 0, and the empty string between two blanks is 1."""
+    """A number for each word of one language; ends of pieces are 0, and the empty string between two blanks is 1.
 
-    def __init__(self, lang: str, names: dict[int, tuple[str, str]]):
-        super().__init__({b"\n": BREAK, b"": NOTHING})
-        self.lang, self.names, self.seed = lang, names, zlib.crc32(lang.encode())
+    Words not met for a while are forgotten. ``new`` collects each word that
+    is met for the first time, or again after that.
+    """
+
+    def __init__(self, lang: str):
+        super().__init__()
+        self.lang, self.seed, self.new = lang, zlib.crc32(lang.encode()), []
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep only the words met since the last call."""
+        self.older = dict(self)
+        self.clear()
+        self.update({b"\n": BREAK, b"": NOTHING})
 
     def __missing__(self, word: bytes) -> int:
-        symbol = xxhash.xxh3_64_intdigest(word, self.seed) - 2**63
+        symbol = self.older.get(word)
+        if symbol is None:
+            symbol = xxhash.xxh3_64_intdigest(word, self.seed) - 2**63
+            self.new.append((symbol, self.lang, word.decode("utf-8", "replace")))
         self[word] = symbol
-        self.names[symbol] = (self.lang, word.decode("utf-8", "replace"))
         return symbol
 
     def of(self, text: str) -> np.ndarray:
@@ -61,13 +73,12 @@ class Symbols(dict):
 
 def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From lang and text to rows of symbols, with the languages' numbers of words and the names of words new to this task."""
-    names: dict[int, tuple[str, str]] = {}
     languages: dict[str, Symbols] = {}
     for batch in batches:
-        rows, parts, size, sizes, told = [], [], 0, Counter(), len(names)
+        rows, parts, size, sizes = [], [], 0, Counter()
         for lang, text in zip(batch["lang"], batch["text"]):
             if lang not in languages:
-                languages[lang] = Symbols(lang, names)
+                languages[lang] = Symbols(lang)
             parts.append(languages[lang].of(text))
             sizes[lang] += int(np.count_nonzero(parts[-1] != BREAK))
             size += len(parts[-1])
@@ -75,12 +86,13 @@ def number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append(np.concatenate(parts))
                 parts, size = [], 0
         rows.append(np.concatenate(parts) if parts else np.empty(0, np.int64))
-        new = [(symbol, *name) for symbol, name in islice(names.items(), told, None)]
+        new = [word for symbols in languages.values() for word in symbols.new]
         rest = [[] for _ in rows[1:]]
         yield pd.DataFrame({"symbols": rows, "sizes": [list(sizes.items()), *rest], "names": [new, *rest]})
-        if len(names) > KNOWN_WORDS:
-            names.clear()
-            languages.clear()
+        for symbols in languages.values():
+            symbols.new = []
+            if len(symbols) > KNOWN_WORDS:
+                symbols.forget()
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,28 +129,37 @@ def count_longer(texts: DataFrame, phrases: DataFrame, least: int) -> DataFrame:
             continue
         trie = DoubleArrayTrie(np.array(own["words"].tolist(), dtype=np.int64))
 
-        # Spark broadcasts the function together with its trie.
-        def count(batches: Iterator[pd.DataFrame], trie=trie, ids=own["id"].to_numpy(), whole=parts == 1) -> Iterator[pd.DataFrame]:
+        ids, whole = own["id"].to_numpy(), parts == 1
+
+        # Spark broadcasts these functions together with the trie. With all phrases in one trie, a candidate's
+        # last words must be one of them too, and its last word has a code, which takes less room in the shuffle.
+        def count(batches: Iterator[pd.DataFrame], trie=trie, whole=whole) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 symbols = np.concatenate(batch["symbols"].tolist())
                 starts = trie.phrases_at(symbols)
                 after = np.append(symbols[trie.length:], np.full(min(trie.length, len(symbols)), BREAK))
-                # With all phrases in one trie, the candidate's last words must be one of them too.
                 follows = np.append(starts[1:], -1) >= 0 if whole else True
                 at = np.flatnonzero((starts >= 0) & (after != BREAK) & follows)
-                nexts, code = np.unique(after[at], return_inverse=True)
+                nexts, code = np.unique(trie.codes_of(after[at]) if whole else after[at], return_inverse=True)
                 met, state = np.unique(starts[at] * max(1, len(nexts)) + code, return_inverse=True)
                 yield pd.DataFrame({
-                    "id": ids[met // max(1, len(nexts))], "next": nexts[met % max(1, len(nexts))],
+                    "start": met // max(1, len(nexts)), "next": nexts[met % max(1, len(nexts))],
                     "a": np.bincount(state, minlength=len(met)),
                 })
 
-        counted.append(texts.select("symbols").mapInPandas(count, "id long, next long, a long"))
+        def name(batches: Iterator[pd.DataFrame], letters=trie.alphabet, ids=ids, whole=whole) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                last = batch["next"].to_numpy()
+                yield pd.DataFrame({"id": ids[batch["start"]], "next": letters[last - 1] if whole else last, "a": batch["a"]})
+
+        sums = texts.select("symbols").mapInPandas(count, "start int, next long, a long").groupBy("start", "next").agg(F.sum("a").alias("a"))
+        with rows_at_once(texts.sparkSession, CHUNKS_AT_ONCE):
+            frequent = store(sums.where(F.col("a") >= least))
+        counted.append(frequent.mapInPandas(name, "id long, next long, a long"))
     together = counted[0]
     for more in counted[1:]:
         together = together.union(more)
-    with rows_at_once(texts.sparkSession, CHUNKS_AT_ONCE):
-        return store(together.groupBy("id", "next").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+    return together
 
 
 def frequent_phrases(rows: DataFrame, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
