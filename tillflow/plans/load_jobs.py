@@ -19,8 +19,10 @@ from tillflow.plans.warehouse import (
     BaseState,
     LoadStopped,
     Warehouse,
+    clustered_by_day,
     commit,
     load,
+    merge_changed_days,
     outcomes_of,
     process_staged,
     stage_and_check,
@@ -167,10 +169,10 @@ def upsert_newer_wins_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact table merged with the feed's latest rows, newer wins, as written."""
     b = FeedBatch.from_folder(spark, folder)
     fact = read_table(spark, folder, "sales_fact", SALES_FACT)
-    merged = dedup.merge_newer_wins(fact, b.latest, b.run_time)
-    out = scratch_path(spark, "fact")
-    merged.write.mode("overwrite").partitionBy("business_date").parquet(out)
-    return spark.read.schema(SALES_FACT).parquet(out).select(*SALES_FACT.fieldNames())
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), BaseState(fact=fact))
+    batch = wh.next_batch()
+    commit(wh, batch, batch, b.run_time, merge_changed_days(wh, batch, b.latest, b.run_time))
+    return wh.fact()
 
 
 def release_quarantined_lines(
@@ -187,7 +189,7 @@ def release_quarantined_lines(
     dedup.released_sales(fact, valid).write.parquet(f"{root}/released")
     released = spark.read.parquet(f"{root}/released")
     merged = dedup.merge_newer_wins(fact, released, run_time)
-    merged.write.partitionBy("business_date").parquet(f"{root}/fact")
+    clustered_by_day(merged).write.partitionBy("business_date").parquet(f"{root}/fact")
     failing = checked.filter(~quality.line_is_valid()).withColumn("error_reason", F.col("first_reason"))
     failing.select(*QUARANTINE.fieldNames()).write.parquet(f"{root}/quarantine")
     return released

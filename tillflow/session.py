@@ -8,7 +8,6 @@ under a machine-local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,16 +56,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tillflow-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the local file system."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)
