@@ -12,13 +12,16 @@ from tillflow.operators.files import register_feeds
 from tillflow.plans.load_jobs import backfill_by_day, open_warehouse, setup_tables
 from tillflow.plans.warehouse import BaseState, Warehouse, load
 from tillflow.schemas import FACT_DATA_COLUMNS, FEED_REGISTRY, WAREHOUSE_TABLES
-from tillflow.operators.reports import store_daily_summary
+from tillflow.operators.reports import reconciliation_totals, store_daily_summary
 from tillflow.streaming.folder_stream import (
+    announce,
     current_store_daily_summary,
     manifest_file_stream,
     manifest_stream,
     refresh_store_daily_summary,
     stream_folder,
+    stream_reconciliation_job,
+    turns,
 )
 
 RUN = dt.datetime(2026, 2, 1, 12)
@@ -144,3 +147,27 @@ def test_manifest_stream_reads_one_manifest_file(spark, tmp_path):
     )
     q.awaitTermination()
     assert [r.file_name for r in seen] == ["sales_day_1.csv"]
+
+
+def test_stream_takes_several_batches_and_reconciles_like_one_load(spark):
+    folder = scale_dir("sf0.001")
+    batch, ff, fl = open_warehouse(spark, folder)
+    load(batch, ff, fl, RUN)
+    totals = reconciliation_totals(batch.run_counts(), batch.fact())
+    assert rows(stream_reconciliation_job(spark, folder)) == rows(totals)
+
+
+def test_a_manifest_is_announced_in_order_and_cut_at_repeated_paths(spark, tmp_path):
+    at = lambda i: RUN + dt.timedelta(hours=i)
+    sent = [("/a", 1), ("/b", 2), ("/a", 3), ("/c", 4), ("/a", 5), ("/b", 6)]
+    deliveries = spark.createDataFrame([(p, p[1:], 1, at(i), f"v{i}") for p, i in sent],
+                                       "file_path string, file_name string, file_size long, modified_at timestamp, archive_path string")
+    got = [[r.archive_path for r in part.orderBy("arrival").collect()] for part in turns(deliveries)]
+    assert got == [["v1", "v2"], ["v3", "v4"], ["v5", "v6"]]
+    announce(deliveries, str(tmp_path / "m"), 3)
+    seen = []
+    stream = manifest_stream(spark, str(tmp_path / "m"), 1).writeStream.foreachBatch(
+        lambda df, i: seen.append(sorted(r.archive_path for r in df.collect()))
+    ).option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert len(seen) == 3 and sum(seen, []) == [f"v{i}" for _, i in sent]
