@@ -65,10 +65,10 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Like ``settle``, but as a Parquet table in the shared folder."""
+def store(df: DataFrame, codec: str | None = None) -> DataFrame:
+    """Like ``settle``, but as a Parquet table in the shared folder, compressed by ``codec`` if one is named."""
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -172,14 +172,14 @@ def frequent_phrases(rows: DataFrame, least: int, most_words: int) -> tuple[Data
         texts = store(rows.select("lang", "text").mapInPandas(number_words, (
             "symbols array<long>, sizes array<struct<lang: string, n: long>>,"
             "names array<struct<symbol: long, lang: string, word: string>>"
-        )))
+        )), "zstd")
     with rows_at_once(spark, CHUNKS_AT_ONCE):
         counts = store(
             texts.select("symbols").mapInPandas(count_words, "symbol long, a long").groupBy("symbol").agg(F.sum("a").alias("a"))
             .where(F.col("a") >= least)
         )
     sizes = texts.select(F.explode("sizes").alias("s")).groupBy("s.lang").agg(F.sum("s.n").alias("n"))
-    words = texts.select(F.explode("names").alias("w")).select("w.*").join(counts, "symbol").distinct()
+    words = texts.select(F.explode("names").alias("w")).select("w.*").distinct().join(counts, "symbol")
     single = F.array("symbol")
     longest = store(words.select("lang", phrase_id(single).alias("id"), single.alias("words"), F.col("word").alias("phrase"), "a"))
     found = names = longest
