@@ -1,11 +1,11 @@
-"""BPE encoding and decoding by one walk over a trie of words.
+"""BPE encoding and decoding by one walk over sorted words.
 
 The encoding of a string under byte-pair merges is the one sequence of tokens
 in which every two neighbours stay apart when merged on their own. So the
 encoding of a prefix is known from its last token and the encoding of what
-comes before that. The distinct words of a batch go into a trie; a
-depth-first walk finds the last token at each node from its ancestors', and
-words that begin alike share that work.
+comes before that. The distinct words of a batch are taken in order; the last
+token of each beginning follows from those of the shorter ones, and words that
+begin alike share that work.
 """
 
 from __future__ import annotations
@@ -85,40 +85,38 @@ class WordTokenizer:
 
     def last_token(self, path: str, lasts: list[str], end: str = "") -> str:
         """The last token of the encoding of ``path``; ``lasts[i]`` is that of its first i characters."""
-        for n in range(1, min(len(path), self.longest) + 1):
-            token = path[-n:] + end
-            if token in self.vocab and (n == len(path) or self.stay_apart(lasts[len(path) - n], token)):
-                return token
+        vocab, apart, size = self.vocab, self.apart, len(path)
+        for at in range(size - 1, max(size - self.longest, 0) - 1, -1):
+            token = path[at:] + end
+            if token in vocab:
+                if not at:
+                    return token
+                if (known := apart.get((lasts[at], token))) is None:
+                    known = self.stay_apart(lasts[at], token)
+                if known:
+                    return token
         raise ValueError(f"the vocabulary cannot encode {path!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of distinct words, found in one depth-first walk over their trie."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for c in word:
-                node = node.setdefault(c, {})
-            node[WORD_END] = word
-        found, path, lasts = {}, "", [""]
-        stack = [(0, "", root)]
-        while stack:
-            depth, letter, node = stack.pop()
-            word = node.get(WORD_END)
-            if letter:
-                path = path[:depth - 1] + letter
-                del lasts[depth:]
-                if len(node) > (word is not None):
-                    lasts.append(self.last_token(path, lasts))
-                    stack += [(depth + 1, c, child) for c, child in node.items() if c != WORD_END]
-            else:
-                stack += [(1, c, child) for c, child in node.items()]
-            if word is not None:
-                token = self.last_token(path, lasts, WORD_END)
-                ids, at = [self.vocab[token]], depth - len(token) + len(WORD_END)
-                while at:
-                    ids.append(self.vocab[lasts[at]])
-                    at -= len(lasts[at])
-                found[word] = array("I", reversed(ids)).tobytes()
+        """The ids of distinct words, taken in order, so that each goes on where it parts from the one before."""
+        vocab, last_token = self.vocab, self.last_token
+        found, before, lasts = {}, "", [""]
+        for word in sorted(words):
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del lasts[same + 1:]
+            for n in range(len(lasts), len(word)):
+                lasts.append(last_token(word[:n], lasts))
+            token = last_token(word, lasts, WORD_END)
+            ids, at = [vocab[token]], len(word) - len(token) + len(WORD_END)
+            while at:
+                ids.append(vocab[lasts[at]])
+                at -= len(lasts[at])
+            found[word] = array("I", reversed(ids)).tobytes()
+            before = word
         return found
 
     def split(self, chunk: str) -> list[str]:
@@ -138,8 +136,8 @@ class WordTokenizer:
         """The ids of each whole text, as unsigned 32-bit little-endian integers.
 
         Words never span a blank, so texts are cut at blanks and each distinct
-        stretch is encoded once. The new ones of ``together`` texts share a
-        trie; about ``memory`` are remembered for later texts.
+        stretch is encoded once. The new ones of ``together`` texts are sorted
+        together; about ``memory`` are remembered for later texts.
         """
         out = []
         for i in range(0, len(texts), together):
@@ -152,17 +150,17 @@ class WordTokenizer:
 
     def learn(self, chunks: set[str]) -> None:
         """Encode new stretches of text and remember them; a plain word is a stretch of its own."""
-        split = {c: self.split(c) for c in chunks}
-        words = {w for ws in split.values() for w in ws}.difference(self.special)
-        ids = {w: self.known[w] for w in words if w in self.known and PLAIN.fullmatch(w)}
-        gc.disable()  # a trie is many small objects, and none of them is garbage yet
+        gc.disable()  # words are many small lists, and none of them is garbage yet
         try:
+            split = {c: self.split(c) for c in chunks}
+            words = {w for ws in split.values() for w in ws}.difference(self.special)
+            ids = {w: self.known[w] for w in words if w in self.known and PLAIN.fullmatch(w)}
             new = self.encode_words(words.difference(ids))
+            ids |= new | {t: array("I", [n]).tobytes() for t, n in self.special.items()}
+            self.known |= {w: i for w, i in new.items() if PLAIN.fullmatch(w)}
+            self.known |= {c: b"".join(map(ids.__getitem__, ws)) for c, ws in split.items()}
         finally:
             gc.enable()
-        ids |= new | {t: array("I", [n]).tobytes() for t, n in self.special.items()}
-        self.known |= {w: i for w, i in new.items() if PLAIN.fullmatch(w)}
-        self.known |= {c: b"".join(map(ids.__getitem__, ws)) for c, ws in split.items()}
 
     def decode(self, ids: bytes) -> str:
         """The tokens of a text, joined by spaces; special tokens stay."""
