@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from test_dependable_loads import HEADER, clock, delivery
 from test_stored_days import rows, sale
 from tillflow.operators import number_sets
-from tillflow.plans import warehouse
+from tillflow.plans import load_jobs, warehouse
 from tillflow.plans.warehouse import Warehouse, load
 
 
@@ -44,3 +44,12 @@ def test_stored_sales_are_the_same_however_they_are_found(spark, tmp_path, monke
         load(wh, *delivery(spark, sales_day_2=[HEADER] + [sale(f"T{i}", 1 + i % 4, hour=10 + i % 3) for i in range(0, 300, 7)]), clock(2))
         tables.append((rows(wh.fact()), rows(wh.fact_changes(after=1))))
     assert tables[0] == tables[1] and len(tables[0][0]) == 200 + len(range(203, 300, 7))
+
+
+def test_accepted_files_are_found_once(spark, tmp_path, monkeypatch):
+    wh, taken, process = Warehouse(spark, str(tmp_path / "wh")), [], load_jobs.process_staged
+    monkeypatch.setattr(load_jobs, "open_warehouse", lambda *_: (wh, *delivery(spark, sales_day_1=[HEADER, sale("T1", 1)])))
+    monkeypatch.setattr(load_jobs, "process_staged", lambda w, b, lines, ok, at: (taken.append(ok), process(w, b, lines, ok, at))[1])
+    assert [r.valid_count for r in load_jobs.process_staged_lines_job(spark, "").collect()] == [1]
+    # They are read back from where they were stored, not worked out from the lines again.
+    assert taken[0].inputFiles() and all("/files/batch_id=" in f for f in taken[0].inputFiles())
