@@ -10,7 +10,7 @@ from test_dependable_loads import HEADER, clock, delivery
 from tillflow.operators.history import apply_changes, store_day_history
 from tillflow.operators.reports import store_daily_summary
 from tillflow.plans.warehouse import BaseState, Warehouse, load
-from tillflow.schemas import FACT_COLUMNS
+from tillflow.schemas import FACT_CHANGES, FACT_COLUMNS
 from tillflow.streaming.folder_stream import current_store_daily_summary, refresh_store_daily_summary
 
 
@@ -39,6 +39,34 @@ def test_a_load_leaves_other_days_in_place_and_finds_moved_sales(spark, tmp_path
     assert rows(wh.fact([dt.date(2026, 1, 2)])) == []
 
 
+def test_late_sales_do_not_rewrite_their_day(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load(wh, *delivery(spark, sales_day_1=[HEADER] + [sale(f"T{i}", 1 + i % 2) for i in range(20)]), clock(1))
+    load(wh, *delivery(spark, sales_day_2=[HEADER, sale("L1", 1), sale("T2", 2, hour=11), sale("T3", 2, hour="09")]), clock(2))
+    changes = wh._read_batches("fact", FACT_CHANGES, [2])
+    assert sorted((r.change, r.transaction_id) for r in changes.collect()) == [("ADDED", "L1"), ("ADDED", "T2"), ("REMOVED", "T2")]
+    # T2 comes back to the day that it left.
+    load(wh, *delivery(spark, sales_day_3=[HEADER, sale("T2", 1, hour="09"), sale("T2", 3, hour="09")]), clock(3))
+    load(wh, *delivery(spark, sales_day_4=[HEADER, sale("T2", 3, hour=12)]), clock(4))
+    before = rows(wh.fact())
+    assert len(before) == 21 and [r.business_date.day for r in wh.fact().where("transaction_id = 'T2'").collect()] == [3]
+    # Once too many removals have gathered, the days with the most are written whole.
+    monkeypatch.setattr("tillflow.plans.warehouse.BROADCAST_IDS", 3)
+    assert wh.removed_sales() == 3
+    load(wh, *delivery(spark, sales_day_5=[HEADER, sale("T4", 1, hour=12)]), clock(5))
+    assert wh.removed_sales() == 1 == wh.removals().count() and wh.day_runs()[dt.date(2026, 1, 1)] == [5]
+    assert [r for r in rows(wh.fact()) if r[0] != "T4"] == [r for r in before if r[0] != "T4"]
+
+
+def test_a_day_that_many_runs_added_to_is_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillflow.plans.warehouse.DAY_RUNS", 3)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for i in range(1, 4):
+        load(wh, *delivery(spark, **{f"sales_day_{i}": [HEADER, sale(f"T{i}", 1), sale(f"U{i}", 1 + i)]}), clock(i))
+    assert wh.day_runs()[dt.date(2026, 1, 1)] == [3]
+    assert sorted(r.transaction_id for r in wh.fact().collect()) == ["T1", "T2", "T3", "U1", "U2", "U3"]
+
+
 def test_changes_rebuild_the_table_and_its_summary(spark, tmp_path):
     first = spark.createDataFrame([
         ("B1", dt.datetime(2026, 1, 1, 8), dt.date(2026, 1, 1), "S1", "A", "MUG", 1, 5, dt.datetime(2026, 1, 2), "/old.csv"),
